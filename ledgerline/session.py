@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
@@ -74,3 +74,14 @@ def ts_lit(at: dt.datetime | str) -> Column:
         at = at.replace(tzinfo=UTC)
     micros = int(round(at.timestamp() * 1_000_000))
     return F.timestamp_micros(F.lit(micros))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the files.
+
+    Later stages that read it several times (or re-read it to sample range
+    bounds) then start from stored rows instead of replaying the lineage, and a
+    lost executor only costs the stage that wrote it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
