@@ -1,0 +1,141 @@
+"""A layered table store on any Hadoop-compatible file system.
+
+Tables are ``<root>/<layer>/<table>``. Two kinds exist:
+
+* **Snapshots** (raw, cleansed, marts, reports) are replaced on each write.
+  Every write goes to a new version folder ``v=<n>``; the table is the newest
+  version whose write committed (``_SUCCESS``). Writing the next version is the
+  staging copy, and its commit is the swap, so a table can be rebuilt from
+  itself and a failed write leaves the previous version in place. Old versions
+  are left for the operator's retention policy; the store deletes nothing.
+* **Histories** (audit log, predictions, incidents, ledgers) are appended per
+  run into partition ``_run=<id>`` with dynamic partition overwrite, so a
+  rerun of the same run replaces its own rows instead of doubling them. New
+  columns are accepted when ``evolve`` is set and read back with schema merge.
+
+One writer per store is assumed; :meth:`TableStore.lock` makes that explicit.
+"""
+
+from __future__ import annotations
+
+import contextlib
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+RUN_COLUMN = "_run"
+_VERSION = re.compile(r"^v=(\d+)$")
+
+
+class StoreLockedError(RuntimeError):
+    pass
+
+
+class TableStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # --- file system helpers -------------------------------------------------
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _exists(self, path: str) -> bool:
+        fs, p = self._fs_path(path)
+        return fs.exists(p)
+
+    def _children(self, path: str) -> list[str]:
+        fs, p = self._fs_path(path)
+        if not fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(p)]
+
+    def path(self, name: str) -> str:
+        layer, table = name.split(".", 1)
+        return f"{self.root}/{layer}/{table}"
+
+    # --- snapshots -----------------------------------------------------------
+    def _versions(self, name: str) -> list[int]:
+        out = []
+        for child in self._children(self.path(name)):
+            m = _VERSION.match(child)
+            if m and self._exists(f"{self.path(name)}/{child}/_SUCCESS"):
+                out.append(int(m.group(1)))
+        return sorted(out)
+
+    def _is_history(self, name: str) -> bool:
+        return any(c.startswith(f"{RUN_COLUMN}=") for c in self._children(self.path(name)))
+
+    def exists(self, name: str) -> bool:
+        return bool(self._versions(name)) or self._is_history(name)
+
+    def write_snapshot(self, df: DataFrame, name: str) -> str:
+        """Write ``df`` as the next version of a snapshot table (data and schema replaced)."""
+        versions = self._versions(name)
+        nxt = (versions[-1] + 1) if versions else 1
+        target = f"{self.path(name)}/v={nxt:08d}"
+        df.write.mode("overwrite").parquet(target)
+        return target
+
+    def read(self, name: str) -> DataFrame:
+        """Scan a table: the newest committed snapshot version, or the whole history."""
+        versions = self._versions(name)
+        if versions:
+            return self.spark.read.parquet(f"{self.path(name)}/v={versions[-1]:08d}")
+        if self._is_history(name):
+            return (self.spark.read.option("mergeSchema", "true").parquet(self.path(name)).drop(RUN_COLUMN))
+        raise FileNotFoundError(f"table {name} does not exist in {self.root}")
+
+    def read_optional(self, name: str, schema: StructType | str) -> DataFrame:
+        """A missing table reads as an empty frame of the given schema; other errors propagate."""
+        if not self.exists(name):
+            return self.spark.createDataFrame([], schema)
+        return self.read(name)
+
+    def ensure_table(self, name: str, schema: StructType | str, history: bool = False) -> None:
+        """Create a typed empty table if it is absent."""
+        if self.exists(name):
+            return
+        empty = self.spark.createDataFrame([], schema)
+        if history:
+            self.append_history(empty, name, "empty", evolve=True)
+        else:
+            self.write_snapshot(empty, name)
+
+    # --- histories -----------------------------------------------------------
+    def append_history(self, df: DataFrame, name: str, run_id: str, evolve: bool = False) -> None:
+        """Append ``df`` as run ``run_id``'s rows. Columns are aligned by name to the existing
+        schema; new columns need ``evolve``, and a type change is refused."""
+        if self.exists(name):
+            current = self.read(name).schema
+            have = {f.name: f.dataType for f in current.fields}
+            new_cols = [c for c in df.columns if c not in have]
+            if new_cols and not evolve:
+                raise ValueError(f"{name}: unexpected new columns {new_cols}")
+            for f in df.schema.fields:
+                if f.name in have and have[f.name] != f.dataType:
+                    raise ValueError(f"{name}: column {f.name} is {have[f.name]}, not {f.dataType}")
+            df = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(have[c]).alias(c) for c in have],
+                           *new_cols)
+        (df.withColumn(RUN_COLUMN, F.lit(run_id))
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(RUN_COLUMN).parquet(self.path(name)))
+
+    # --- single writer -------------------------------------------------------
+    @contextlib.contextmanager
+    def lock(self, owner: str):
+        """Hold the store's writer lock for the block (an atomically created marker file)."""
+        fs, p = self._fs_path(f"{self.root}/_LOCK")
+        if not fs.createNewFile(p):
+            raise StoreLockedError(f"another run holds {self.root}/_LOCK")
+        try:
+            out = fs.create(p, True)
+            out.write(bytearray(owner.encode()))
+            out.close()
+            yield
+        finally:
+            fs.delete(p, False)
