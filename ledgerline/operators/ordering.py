@@ -4,6 +4,10 @@ A window with ``orderBy`` and no ``partitionBy`` moves every row into a single
 partition. :func:`number_rows` instead range-partitions the rows on the sort
 key, numbers them inside each partition and adds the sizes of the preceding
 partitions. Only one row per partition (a bounded, broadcast table) is shared.
+
+The range-partitioned rows are stored once (``checkpoint``) with their
+partition and position: two separate range shuffles may sample different
+bounds, so partition sizes must come from the very rows that were numbered.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import materialize
+
 
 def number_rows(df: DataFrame, order_by: Sequence[Column], name: str = "row_no",
                 start: int | Column = 1, partitions: int | None = None) -> DataFrame:
@@ -28,9 +34,9 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], name: str = "row_no",
                 .sortWithinPartitions(*order_by)
                 .withColumn("_part", F.spark_partition_id()))
     # monotonically_increasing_id = (partition << 33) + position inside the partition
-    local = ranged.withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    local = materialize(ranged.withColumn(
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)))
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
     start_col = start if isinstance(start, Column) else F.lit(start)
