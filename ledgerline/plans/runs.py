@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.operators import cleanse, marts
 from ledgerline.operators import monitoring as mon
@@ -39,10 +40,7 @@ def run_id(at: dt.datetime) -> str:
 
 def _history_without(store: TableStore, name: str, schema: str, run: str) -> DataFrame:
     """A history table without the rows of ``run`` itself, so a rerun sees what the first try saw."""
-    if not store.exists(name):
-        return store.spark.createDataFrame([], schema)
-    return (store.spark.read.option("mergeSchema", "true").parquet(store.path(name))
-            .filter(F.col("_run") != run).drop("_run"))
+    return store.history_rows(name, schema).filter(F.col("_run") != run).drop("_run")
 
 
 def run_pipeline(store: TableStore, customers_source: DataFrame, orders_source: DataFrame,
@@ -113,7 +111,7 @@ def _summary(store: TableStore, catalog: str, rid: str) -> DataFrame:
                                  "severity string, run_ts timestamp")
     risk = mon.latest_prediction(preds, preds.select("catalog")).first()
     rate = report.agg(F.try_divide(F.count_if(F.col("status") == "PASS") * 100.0, F.count(F.lit(1)))).first()[0]
-    raised = (spark.read.parquet(store.path(INCIDENTS)).filter(F.col("_run") == rid)
+    raised = (store.history_rows(INCIDENTS, INCIDENT_SCHEMA).filter(F.col("_run") == rid)
               .orderBy("incident_id").select("severity").collect())
     row = (risk.risk_level if risk else "LOW", risk.risk_score if risk else 0,
            float(rate) if rate is not None else 100.0, len(raised), raised[0].severity if raised else "HEALTHY")
@@ -175,8 +173,9 @@ def merge_order_extracts(store: TableStore, orders_raw: DataFrame, customers: Da
         chunk = pending[i:i + extracts_per_merge]
         extract = orders_raw.filter(extract_day().isin(chunk))
         clean = store.read_optional(ORDERS, raw_schema)
-        quarantined = store.read_optional(
-            ORDERS_QUARANTINE, raw_schema.add("_quarantine_reason", "string").add("_quarantined_at", "timestamp"))
+        quarantine_schema = StructType(list(raw_schema.fields)).add(cleanse.REASON, "string") \
+                                                              .add(cleanse.QUARANTINED_AT, "timestamp")
+        quarantined = store.read_optional(ORDERS_QUARANTINE, quarantine_schema)
         keys = extract.select(F.col("order_id").alias("_k")).distinct()
         on = F.col("order_id").eqNullSafe(F.col("_k"))
         state = clean.unionByName(quarantined.drop(cleanse.REASON, cleanse.QUARANTINED_AT))

@@ -125,6 +125,13 @@ class TableStore:
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(RUN_COLUMN).parquet(self.path(name)))
 
+    def history_rows(self, name: str, schema: StructType | str) -> DataFrame:
+        """History rows with the id of the run that wrote them (``_run``); empty when absent."""
+        if not self._is_history(name):
+            empty = self.spark.createDataFrame([], schema)
+            return empty.withColumn(RUN_COLUMN, F.lit(None).cast("string"))
+        return self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
+
     # --- single writer -------------------------------------------------------
     @contextlib.contextmanager
     def lock(self, owner: str):

@@ -91,7 +91,7 @@ def test_incremental_merge_equals_full_rebuild_and_resumes(spark, scratch):
     runs.merge_order_extracts(store, first, cust, AT, extracts_per_merge=1)
     out = runs.merge_order_extracts(store, raw, cust, AT, extracts_per_merge=1)
     want = cleanse.silver_orders(raw, cust)
-    assert sorted(out.collect()) == sorted(want.collect())
+    assert sorted(out.collect(), key=repr) == sorted(want.collect(), key=repr)
     q = {r.order_id: r._quarantine_reason for r in store.read(runs.ORDERS_QUARANTINE).collect()}
     assert q == {1: "quantity_not_positive", 3: "customer_id_not_found"}
     assert store.read(runs.EXTRACT_LEDGER).count() == 2

@@ -22,8 +22,8 @@ def test_order_stream_keeps_newest_version_across_batches_and_restarts(spark, sc
     older.coalesce(1).write.mode("append").parquet(f"{src}/part=1")
     q = order_stream.start_orders_stream(spark, f"{src}/part=1", newer.schema, cust, store, f"{scratch}/ckpt")
     q.awaitTermination()
-    got = sorted(store.read(order_stream.CLEANSED).collect())
-    assert got == sorted(cleanse.silver_orders(newer.unionByName(older), cust).collect())
+    got = sorted(store.read(order_stream.CLEANSED).collect(), key=repr)
+    assert got == sorted(cleanse.silver_orders(newer.unionByName(older), cust).collect(), key=repr)
     assert {r.order_id: r.quantity for r in got} == {1: 2, 2: 1}
 
 
