@@ -216,7 +216,8 @@ def order_inserts(authorized: DataFrame, customers: DataFrame, orders: DataFrame
                   new_customers: DataFrame | None, at: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Apply order creates. Returns (outcomes ``request_seq, status_code, order_id``, new
     order rows). The customer must be a source customer or one created by an accepted
-    request earlier in the batch (400 otherwise)."""
+    request earlier in the batch (400 otherwise). ``orders`` only supplies the greatest
+    existing order id."""
     validated = order_request_validation(authorized)
     creates = authorized.filter(F.col("kind") == "order_create").join(
         validated.select("request_seq", "valid", "_customer_id", "_product_name", "_quantity", "_amount",

@@ -44,7 +44,9 @@ class ApiBatch:
 
     @cached_property
     def inserted_orders(self) -> tuple[DataFrame, DataFrame]:
-        outcomes, rows = api.order_inserts(self.authorized, self.source_customers, self.frames.source_orders,
+        # The greatest existing order id is the same over raw versions as over the newest
+        # ones, so the id base needs no deduplication.
+        outcomes, rows = api.order_inserts(self.authorized, self.source_customers, self.frames.orders_raw,
                                            self.inserted_customers[1], self.at)
         return materialize(outcomes), rows
 

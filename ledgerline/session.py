@@ -78,11 +78,16 @@ def ts_lit(at: dt.datetime | str) -> Column:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the files.
+    """Write ``df`` once as a parquet table in the shared checkpoint folder and continue
+    from the files.
 
     Later stages that read it several times (or re-read it to sample range
     bounds) then start from stored rows instead of replaying the lineage, and a
-    lost executor only costs the stage that wrote it.
+    lost executor only costs the stage that wrote it. One pass computes and
+    stores the rows (an eager RDD checkpoint of an unpersisted frame computes
+    them twice).
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
