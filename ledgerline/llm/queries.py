@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, licenses
+from ledgerline.llm import bpe, decontamination, licenses, quality, repeats, toxicity, warc
+from ledgerline.session import work_dir
 from ledgerline.sources.files import load_table
 
 
@@ -25,3 +26,41 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence names and notices in each document."""
     return licenses.scan_licenses(load_table(spark, data_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written to WARC archives and read back, each with its verified payload digest."""
+    path = work_dir(spark, "archives")
+    warc.write_archives(load_table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type",
+                                                  "refers_to")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of each document and whether it is kept."""
+    judged = quality.judge_quality(load_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", "quality.*")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; a third of the ids is held out of the fit."""
+    documents = load_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit_toxicity(documents, load_table(spark, data_dir, "labels").where(~held_out))
+    score = F.col("toxicity.score")
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without passages that the corpus repeats, as a digest of what is left."""
+    cleaned = repeats.remove_repeats(load_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents encoded with a byte-level BPE vocabulary and decoded again, as digests."""
+    ranks = bpe.vocabulary_file()
+    encoded = bpe.encode_documents(load_table(spark, data_dir, "documents"), ranks)
+    return bpe.decode_ids(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
