@@ -9,8 +9,10 @@ chunks that asked. There they are put together by position.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
@@ -44,6 +46,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+@dataclass(frozen=True)
+class SharedRanks:
+    """Ranks that were broadcast, told apart by the file they come from."""
+    path: str
+    table: Broadcast = field(compare=False)
+
+
 def pack_items(items: list[bytes]) -> bytes:
     """A list of byte strings as one compressed value."""
     lengths = np.array([len(items), *map(len, items)], np.uint32)
@@ -57,16 +66,10 @@ def unpack_items(data: bytes) -> list[bytes]:
     return [data[start:end] for start, end in zip([4 * (n + 1), *ends.tolist()], ends.tolist())]
 
 
-_encodings: dict[int, tiktoken.Encoding] = {}
-
-
-def _whole_pieces(ranks: Broadcast) -> tiktoken.Encoding:
-    """An encoding that takes any string as one pre-token; one for each worker process."""
-    if ranks.id not in _encodings:
-        _encodings.clear()
-        _encodings[ranks.id] = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks.value,
-                                                 special_tokens={})
-    return _encodings[ranks.id]
+@functools.lru_cache(maxsize=2)
+def _whole_pieces(ranks: SharedRanks) -> tiktoken.Encoding:
+    """An encoding that takes any string as one pre-token; built once in each worker process."""
+    return tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks.table.value, special_tokens={})
 
 
 def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
@@ -76,7 +79,7 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     texts have no tokens. Texts are encoded whole, each match of ``PRE_TOKEN`` by itself,
     and special tokens are ordinary text.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    ranks = SharedRanks(ranks_path, documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path)))
     dealt, n_buckets = chunk_documents(documents.select("doc_id", "text"))
 
     def distinct(texts: pd.DataFrame) -> pd.DataFrame:
