@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, decontamination, licenses, quality, repeats, toxicity, warc
+from ledgerline.llm import (
+    bpe, decontamination, licenses, lines, near_duplicates, quality, repeats, toxicity, warc)
 from ledgerline.session import work_dir
 from ledgerline.sources.files import load_table
 
@@ -64,3 +65,14 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = bpe.encode_documents(load_table(spark, data_dir, "documents"), ranks)
     return bpe.decode_ids(encoded, ranks).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document came before, and a digest of the text without them."""
+    cleaned = lines.drop_repeated_lines(load_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "lines.n_lines", "lines.n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest id."""
+    return near_duplicates.group_near_duplicates(load_table(spark, data_dir, "documents")).select("doc_id", "group_id")
