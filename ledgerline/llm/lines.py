@@ -91,14 +91,19 @@ def _near_lines(distinct: DataFrame, documents: DataFrame) -> DataFrame:
     variants = materialize(texts.select("_id.doc_id", "text", "line_nos").mapInPandas(_variants, VARIANTS)
                            .select("whole", "gap", "variant", F.struct("doc_id", "line_no").alias("place")))
 
-    replaced = join_spread(variants.withColumn("key", F.struct("variant", "gap")),
-                           variants.groupBy(F.struct("variant", "gap").alias("key")).agg(F.min("place").alias("earliest")),
-                           "key", "whole").where("place > earliest").select("whole")
-    lines = variants.where("gap = 0").select(F.col("whole").alias("variant"), F.col("place").alias("shorter")).distinct()
-    longer = variants.groupBy("variant").agg(F.min("place").alias("longer"))
-    left_out = longer.join(lines, "variant").where("longer < shorter").select(F.col("variant").alias("whole"))
-    added = join_spread(variants, lines.groupBy("variant").agg(F.min("shorter").alias("shorter")), "variant",
-                        "whole").where("shorter < place").select("whole")
+    def behind(keys: str) -> DataFrame:
+        """Lines with a variant that an earlier line has with the gap at the same place."""
+        keyed = variants.select("whole", "place", F.struct(*keys.split()).alias("key"))
+        shared = (keyed.groupBy("key").agg(F.min("place").alias("earliest"), F.count(F.lit(1)).alias("n"))
+                  .where("n > 1").drop("n"))
+        return join_spread(keyed, shared, "key", "whole").where("place > earliest").select("whole")
+
+    replaced = behind("variant gap")
+    lines = variants.where("gap = 0").select(F.col("whole").alias("variant"), F.col("place").alias("shorter"))
+    matched = lines.join(variants.groupBy("variant").agg(F.min("place").alias("longer")), "variant")
+    left_out = matched.where("longer < shorter").select(F.col("variant").alias("whole"))
+    added = (join_spread(variants, matched.groupBy("variant").agg(F.min("shorter").alias("shorter")), "variant", "whole")
+             .where("shorter < place").select("whole"))
     return replaced.unionByName(left_out).unionByName(added).distinct()
 
 
@@ -115,11 +120,12 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     lines = materialize(keyed.mapInPandas(_lines, LINES))
     place = F.struct("doc_id", "line_no", "text_key")
-    distinct = lines.groupBy("whole").agg(F.min(place).alias("first"), F.first("halves").alias("halves"))
+    distinct = lines.groupBy("whole").agg(F.min(place).alias("first"), F.max(place).alias("last"),
+                                          F.first("halves").alias("halves"))
     near = _near_lines(distinct, documents).withColumn("near", F.lit(True))
-    decided = distinct.select("whole", "first").join(near, "whole", "left")
+    repeated = distinct.select("whole", "first", "last").join(near, "whole", "left").where("near OR first != last")
     goes = F.col("near").isNotNull() | (place != F.col("first"))
-    removed = (join_spread(lines.drop("halves"), decided, "whole", "doc_id")
+    removed = (join_spread(lines.drop("halves"), repeated, "whole", "doc_id", "left")
                .groupBy(F.struct("doc_id").alias("_id"), "text_key")
                .agg(F.countDistinct("line_no").alias("n_lines"), F.collect_set(F.when(goes, F.col("line_no"))).alias("gone")))
     joined = documents.withColumns({"_id": F.struct("doc_id"), "text_key": F.xxhash64("text")}).join(

@@ -26,6 +26,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # At a similarity of 0.8, a pair shares no band with a chance of 1 in 100,000.
 BANDS, ROWS = 30, 5
+# Rounds in which texts that their band's centre did not all reach get other partners.
+ROUNDS = 4
+# Texts whose keys may be broadcast to pick them out before a shuffle (8 bytes each).
+BROADCAST_KEYS = 200_000
 
 # Step between the states of a stream of random bits (splitmix64).
 STREAM = 0x9E3779B97F4A7C15
@@ -113,7 +117,15 @@ def _similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Seri
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs ``(a, b)`` of text keys whose texts are similar enough, compared exactly."""
+    """The pairs ``(a, b)`` of text keys whose texts are similar enough, compared exactly.
+
+    ``texts`` may have a text more than once. Only texts that a pair names are shuffled,
+    unless there are too many to broadcast their keys.
+    """
+    named = materialize(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct())
+    if named.count() <= BROADCAST_KEYS:
+        texts = texts.join(F.broadcast(named), "text_key", "left_semi")
+    texts = texts.groupBy("text_key").agg(F.first("text").alias("text"))
     centres = texts.join(pairs.select(F.col("b").alias("text_key")).distinct(), "text_key", "left_semi")
     with_centre = join_spread(pairs, centres.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b", "a")
     both = with_centre.join(texts.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a")
@@ -122,32 +134,62 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILA
         F.col("similarity") >= similarity).select("a", "b")
 
 
+def centre_pairs(banded: DataFrame) -> DataFrame:
+    """Pair each text with the centre of each of its bands.
+
+    ``banded`` has ``text_key, band, place``; the centre is the text with the smallest place.
+    """
+    centres = (banded.groupBy("band").agg(F.min(F.struct("place", "text_key")).alias("centre"), F.count(F.lit(1)).alias("n"))
+               .where("n > 1").select("band", F.col("centre.text_key").alias("b")))
+    return (join_spread(banded, centres, "band", "text_key").where("text_key != b")
+            .select(F.col("text_key").alias("a"), "b").distinct())
+
+
+def _by_company(bands: DataFrame) -> DataFrame:
+    """Place first the texts that share their bands with the most others: a family's original."""
+    company = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    places = join_spread(bands, company, "band", "text_key").groupBy("text_key").agg((-F.sum("n")).alias("place"))
+    return bands.join(places, "text_key")
+
+
+def find_links(signed: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame | None:
+    """Links between similar texts that share a band, enough to connect each group."""
+    def bands(of: DataFrame) -> DataFrame:
+        return of.select("text_key", F.explode("bands").alias("band"))
+    pairs, links = materialize(centre_pairs(_by_company(bands(signed)))), None
+    for turn in range(ROUNDS + 1):
+        if pairs.isEmpty():
+            break
+        found = materialize(similar_pairs(pairs, texts, similarity))
+        links = found if links is None else links.unionByName(found)
+        if turn == ROUNDS:
+            break
+        # Around centres that did not reach everyone, meet again in smaller bands, in another order.
+        unreached = pairs.join(found, ["a", "b"], "left_anti").select("b").distinct()
+        unsettled = pairs.join(unreached, "b", "left_semi").select(F.col("a").alias("text_key")).distinct()
+        again = signed.join(unsettled, "text_key", "left_semi")
+        other = F.element_at("bands", turn + 1)
+        smaller = (again.select("text_key", F.explode("bands").alias("band"), F.pmod(other, F.lit(2)).alias("part"))
+                   .select("text_key", F.xxhash64("band", "part").alias("band"),
+                           F.xxhash64("text_key", F.lit(turn)).alias("place")))
+        pairs = materialize(centre_pairs(smaller).join(pairs, ["a", "b"], "left_anti"))
+    return links
+
+
 def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, text_key, group_id`` for every row of ``documents``.
 
     ``group_id`` is the smallest ``doc_id`` of the documents that are linked by similar
     texts, directly or over others. Equal texts are one text from the start, also empty
-    and NULL ones among themselves. In each band, all texts are compared with one of them;
-    those it does not lead to are compared with one of the rest, until none are left, so
-    no pair of a large band is listed. A text without a similar one is its own group.
+    and NULL ones among themselves. In each band, all texts are compared with one of them,
+    first the likely original, then others, so no pair of a large band is listed. A text
+    without a similar one is its own group.
     """
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    texts = keyed.groupBy("text_key").agg(F.first("text").alias("text"))
     signed = materialize(keyed.select("text_key", "text").mapInPandas(_bands, "text_key long, bands array<long>")
                          .groupBy("text_key").agg(F.first("bands").alias("bands")))
-    rest, links = signed.select("text_key", F.explode("bands").alias("band")), None
-    while True:
-        centres = (rest.groupBy("band").agg(F.min("text_key").alias("centre"), F.max("text_key").alias("other"))
-                   .where("centre != other").select("band", "centre"))
-        members = materialize(join_spread(rest, centres, "band", "text_key").where("text_key != centre"))
-        if members.isEmpty():
-            break
-        pairs = members.select(F.col("text_key").alias("a"), F.col("centre").alias("b")).distinct()
-        found = materialize(similar_pairs(pairs, texts, similarity))
-        links = found if links is None else links.unionByName(found)
-        rest = members.join(found, (members["text_key"] == found["a"]) & (members["centre"] == found["b"]),
-                            "left_anti").select("text_key", "band")
-    ids = documents.select("doc_id", F.xxhash64("text").alias("text_key"))
+    links = find_links(signed, keyed.select("text_key", "text"), similarity)
+    ids = keyed.select("doc_id", "text_key")
     if links is None:
         grouped = ids.withColumn("group", F.col("text_key"))
     else:
@@ -155,8 +197,10 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY)
         grouped = join_spread(ids, groups, "text_key", "doc_id", "left").withColumn(
             "group", F.coalesce("group", "text_key"))
     grouped = materialize(grouped)
-    first = grouped.groupBy("group").agg(F.min("doc_id").alias("group_id"))
-    return join_spread(grouped, first, "group", "doc_id").select("doc_id", "text_key", "group_id")
+    first = (grouped.groupBy("group").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select("group", "first", F.lit(True).alias("shared")))
+    return join_spread(grouped, first, "group", "doc_id", "left").select(
+        "doc_id", "text_key", F.when(F.col("shared"), F.col("first")).otherwise(F.col("doc_id")).alias("group_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
