@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     bpe, decontamination, licenses, lines, near_duplicates, quality, repeats, toxicity, warc)
+from ledgerline.llm import token_files as writer
 from ledgerline.session import work_dir
 from ledgerline.sources.files import load_table
 
@@ -76,3 +77,10 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its smallest id."""
     return near_duplicates.group_near_duplicates(load_table(spark, data_dir, "documents")).select("doc_id", "group_id")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents tokenized into compressed files and read back: where each starts, and a checksum of its ids."""
+    path = work_dir(spark, "tokens")
+    writer.write_token_files(load_table(spark, data_dir, "documents"), path, writer.tokenizer_file())
+    return writer.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
