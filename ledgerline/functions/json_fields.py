@@ -44,12 +44,6 @@ def is_string(v: Column, name: str) -> Column:
     return F.coalesce(json_type(v, name) == "STRING", F.lit(False))
 
 
-def is_integer(v: Column, name: str) -> Column:
-    t = json_type(v, name)
-    return F.coalesce(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.startswith("DECIMAL(") & t.endswith(",0)"),
-                      F.lit(False))
-
-
 def is_number(v: Column, name: str) -> Column:
     t = json_type(v, name)
     return F.coalesce(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL("),
@@ -62,3 +56,9 @@ def as_string(v: Column, name: str) -> Column:
 
 def as_decimal(v: Column, name: str, precision: int = 38, scale: int = 10) -> Column:
     return F.try_variant_get(v, f"$.{name}", f"decimal({precision},{scale})")
+
+
+def as_integer(v: Column, name: str) -> Column:
+    """A JSON number with a whole value, however written (2, 2.0, 2e0), as bigint; else NULL."""
+    exact, rough = as_decimal(v, name), F.try_variant_get(v, f"$.{name}", "double")
+    return F.when(is_number(v, name) & (exact == F.floor(exact)) & (rough == F.floor(rough)), exact.try_cast("bigint"))

@@ -23,7 +23,6 @@ DEFAULT_RULES = (
 RULE_SCHEMA = ("rule_name string, metric_name string, aggregation string, operator string, threshold double, "
                "severity int, window_minutes int, every_minutes int")
 ALERT_COLUMNS = ("rule_name", "resource", "window_start", "window_end", "value", "severity")
-MAX_RULES = 10_000
 MICROS_PER_MINUTE = 60_000_000
 
 
@@ -31,12 +30,6 @@ def default_rules(spark) -> DataFrame:
     return spark.createDataFrame(list(DEFAULT_RULES), RULE_SCHEMA)
 
 
-def bounded_rules(rules: DataFrame, max_rows: int = MAX_RULES) -> DataFrame:
-    """Broadcast the rule table after checking it is small; a large one is joined normally."""
-    n = rules.limit(max_rows + 1).count()
-    return F.broadcast(rules) if n <= max_rows else rules
-
-
 def distinct_samples(metrics: DataFrame) -> DataFrame:
     """Non-NULL samples, rows equal in resource, metric, time and value counted once."""
     return (metrics.filter(F.col("value").isNotNull())
@@ -58,9 +51,9 @@ def window_aggregates(samples: DataFrame, rules: DataFrame) -> DataFrame:
     t = F.unix_micros("ts")
     last_start = F.floor(t / every).cast("long") * every          # the latest window start <= ts
     first_start = last_start - (F.ceil(length / every).cast("long") - 1) * every
-    joined = samples.join(bounded_rules(rules.select(
+    joined = samples.join(rules.select(
         "rule_name", "metric_name", "aggregation", "operator", "threshold", "severity", "window_minutes",
-        "every_minutes")), "metric_name", "inner")
+        "every_minutes"), "metric_name", "inner")
     windows = (joined.withColumn("_start", F.explode(F.sequence(first_start, last_start, every)))
                      .filter(F.col("_start") + length > t))
     return windows.groupBy("rule_name", "resource", "_start").agg(

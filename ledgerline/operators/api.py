@@ -26,6 +26,7 @@ CUSTOMER_FIELDS = ("name", "email", "phone", "city")
 # Field limits of the API payloads (characters).
 NAME_MAX, PHONE_MAX, CITY_MAX, PRODUCT_MAX = 200, 30, 120, 200
 AMOUNT_LIMIT = 10 ** 10
+QUANTITY_MAX = 2_147_483_647
 # Default API users loaded at start-up, in load order: (username, role).
 SEED_USERS = (("admin", "admin"), ("engineer", "data_engineer"), ("analyst", "analyst"))
 
@@ -101,11 +102,11 @@ def customer_request_validation(authorized: DataFrame) -> DataFrame:
     return reqs.withColumn("valid", valid)
 
 
-def _integer_field(v: Column, name: str) -> tuple[Column, Column]:
-    """(is a JSON integer or digit text, value as bigint)."""
+def _integer_field(v: Column, name: str) -> Column:
+    """A whole JSON number or digit text as bigint; NULL for anything else."""
     text = J.as_string(v, name)
-    ok = J.is_integer(v, name) | (J.is_string(v, name) & F.coalesce(text.rlike(DIGITS), F.lit(False)))
-    return ok, F.when(ok, text.try_cast("bigint"))
+    return F.when(J.is_string(v, name), F.when(text.rlike(DIGITS), text.try_cast("bigint"))).otherwise(
+        J.as_integer(v, name))
 
 
 def order_request_validation(authorized: DataFrame) -> DataFrame:
@@ -114,8 +115,7 @@ def order_request_validation(authorized: DataFrame) -> DataFrame:
     (rounded half up to cents) and ``_order_date``."""
     reqs = authorized.filter((F.col("kind") == "order_create") & (F.col("auth_status") == 200))
     v = J.parse_body(F.col("body"))
-    cust_ok, cust = _integer_field(v, "customer_id")
-    qty_ok, qty = _integer_field(v, "quantity")
+    cust, qty = _integer_field(v, "customer_id"), _integer_field(v, "quantity")
     amount_text = J.as_string(v, "amount")
     amount_raw = (F.when(J.is_number(v, "amount"), J.as_decimal(v, "amount", 38, 18))
                    .when(J.is_string(v, "amount") & amount_text.rlike(NUMERIC_TEXT),
@@ -124,8 +124,8 @@ def order_request_validation(authorized: DataFrame) -> DataFrame:
     date_text = J.as_string(v, "order_date")
     order_date = F.when(J.is_string(v, "order_date") & date_text.rlike(ISO_DATE),
                         F.try_to_date(date_text, "yyyy-MM-dd"))
-    valid = (J.is_object(v) & cust_ok & _text_field(v, "product_name", 1, PRODUCT_MAX)
-             & qty_ok & F.coalesce(qty > 0, F.lit(False))
+    valid = (J.is_object(v) & cust.isNotNull() & _text_field(v, "product_name", 1, PRODUCT_MAX)
+             & F.coalesce((qty > 0) & (qty <= QUANTITY_MAX), F.lit(False))
              & F.coalesce((amount > 0) & (amount < AMOUNT_LIMIT), F.lit(False))
              & order_date.isNotNull())
     return reqs.withColumns({
@@ -185,19 +185,18 @@ def customer_updates(authorized: DataFrame, customers: DataFrame) -> tuple[DataF
     reqs = (updates.join(validated, "request_seq", "left")
                    .withColumn("customer_id", path_customer_id())
                    .withColumn("_email", F.when(J.is_string(v, "email"), J.as_string(v, "email"))))
-    known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    owners = (customers.filter(F.col("email").isNotNull()).groupBy(F.col("email").alias("_email"))
-              .agg(F.min("customer_id").alias("_own_min"), F.max("customer_id").alias("_own_max")))
-    reqs = reqs.join(known, "customer_id", "left").join(owners, "_email", "left")
-    held_by_other = F.col("_own_min").isNotNull() & ~((F.col("_own_min") == F.col("customer_id"))
-                                                      & (F.col("_own_max") == F.col("customer_id")))
-    candidate = (F.col("auth_status") == 200) & F.col("valid") & F.col("_known").isNotNull() & ~held_by_other
-    firsts = (reqs.filter(candidate & F.col("_email").isNotNull()).groupBy("_email")
-              .agg(F.min("request_seq").alias("_first_seq")))
-    reqs = reqs.join(firsts, "_email", "left")
+    known = customers.groupBy("customer_id").agg(F.first("email").alias("_own"), F.lit(True).alias("_known"))
+    owned = customers.select(F.col("email").alias("_email"), F.lit(True).alias("_owned")).filter(
+        F.col("_email").isNotNull()).distinct()
+    reqs = reqs.join(known, "customer_id", "left").join(owned, "_email", "left")
+    # The e-mail a customer had before never conflicts; a new one belongs to its first taker.
+    new = F.col("_email").isNotNull() & ~F.col("_email").eqNullSafe(F.col("_own"))
+    held = new & F.col("_owned").isNotNull()
+    candidate = (F.col("auth_status") == 200) & F.col("valid") & F.col("_known").isNotNull() & new & ~held
+    takers = reqs.filter(candidate).groupBy("_email").agg(F.min_by("customer_id", "request_seq").alias("_taker"))
+    reqs = reqs.join(takers, "_email", "left")
     status = _status([(F.col("auth_status") != 200, -1), (~F.col("valid"), 422), (F.col("_known").isNull(), 404),
-                      (held_by_other, 409),
-                      (F.col("_email").isNotNull() & (F.col("request_seq") != F.col("_first_seq")), 409)], 200)
+                      (held, 409), (new & (F.col("customer_id") != F.col("_taker")), 409)], 200)
     decided = reqs.withColumn("status_code", F.when(status == -1, F.col("auth_status")).otherwise(status))
     outcomes = decided.select("request_seq", "customer_id", "status_code")
     body = J.parse_body(F.col("body"))

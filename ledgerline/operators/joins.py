@@ -1,25 +1,40 @@
 """Key joins that never multiply rows of the driving table.
 
-Rows with a NULL key bypass the shuffle join: they can never match, and
-hashing them would send all of them to a single task.
+A key that a large part of all rows shares, or NULL, would send them all to one task.
+``join_spread`` deals the rows of each key out to several.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PARTS = 16
+
+
+def join_spread(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str | Column, how: str = "inner",
+                parts: int = PARTS) -> DataFrame:
+    """Join ``rows`` with the one row that ``per_key`` has for each ``key``.
+
+    The rows of a key are dealt out in ``parts`` by ``spread_by``, and ``per_key`` is
+    repeated for each part, so a common key is not joined in one task.
+    """
+    part = F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")
+    repeated = per_key.withColumn("_part", F.explode(F.array(*map(F.lit, range(parts)))))
+    return rows.withColumn("_part", part).join(repeated, [key, "_part"], how).drop("_part")
+
+
+def _distinct_keys(parent: DataFrame, key: str) -> DataFrame:
+    return parent.select(key).filter(F.col(key).isNotNull()).distinct()
+
 
 def flag_reference(child: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: the row's ``key`` is non-NULL and present in ``parent``."""
-    keys = parent.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    matched = (child.filter(F.col(key).isNotNull())
-                    .join(keys, key, "left")
-                    .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
-    unmatched = child.filter(F.col(key).isNull()).withColumn(flag, F.lit(False))
-    return matched.unionByName(unmatched).select(*child.columns, flag)
+    keys = _distinct_keys(parent, key).withColumn(flag, F.lit(True))
+    return (join_spread(child, keys, key, F.struct(*child.columns), "left")
+            .select(*child.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag)))
 
 
 def enrich(df: DataFrame, dim: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -35,8 +50,8 @@ def enrich_with_customers(df: DataFrame, customers: DataFrame,
 
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Rows of ``child`` whose key is NULL or absent from ``parent`` (repeats kept)."""
-    keys = parent.select(key).filter(F.col(key).isNotNull()).distinct()
-    return child.join(keys, key, "left_anti").select(*child.columns)
+    return join_spread(child, _distinct_keys(parent, key), key, F.struct(*child.columns), "left_anti").select(
+        *child.columns)
 
 
 def customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.frames import RetailFrames
 from ledgerline.session import work_dir
+from ledgerline.sources.files import stream_source
 from ledgerline.sources.store import TableStore
 from ledgerline.streaming import alerts as alert_stream
 from ledgerline.streaming import orders as order_stream
@@ -16,23 +17,26 @@ def silver_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = RetailFrames(spark, data_dir)
     base = work_dir(spark, "silver_orders_stream")
     store = TableStore(spark, f"{base}/store")
-    query = order_stream.start_orders_stream(spark, data_dir, frames.orders_raw.schema, frames.silver_customers,
-                                             store, f"{base}/checkpoint", file_pattern="orders_raw.parquet")
+    source, pattern = stream_source(spark, data_dir, "orders_raw")
+    query = order_stream.start_orders_stream(spark, source, frames.orders_raw.schema, frames.silver_customers,
+                                             store, f"{base}/checkpoint", file_pattern=pattern)
     query.awaitTermination()
     return store.read_optional(order_stream.CLEANSED, frames.orders_raw.schema)
 
 
 def metric_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts over metric samples as they arrive (at most 7 hours late); returns the alert table."""
+    """Alerts over metric samples as they arrive (at most 7 hours late).
+
+    Returns the alert table and the alerts of windows that later samples may still change,
+    which are not stored.
+    """
     frames = RetailFrames(spark, data_dir)
     base = work_dir(spark, "metric_alerts_stream")
     samples, rules = frames.table("resource_metrics"), frames.table("alert_rules")
-    query = alert_stream.start_alert_stream(spark, data_dir, samples.schema, rules, f"{base}/alerts",
-                                            f"{base}/checkpoint", file_pattern="resource_metrics.parquet")
+    source, pattern = stream_source(spark, data_dir, "resource_metrics")
+    query = alert_stream.start_alert_stream(spark, source, samples.schema, rules, f"{base}/alerts",
+                                            f"{base}/checkpoint", file_pattern=pattern)
     query.awaitTermination()
     schema = "rule_name string, resource string, window_start timestamp, window_end timestamp, value double, severity int"
     emitted = spark.read.schema(schema).parquet(f"{base}/alerts")
-    # The streaming sink folder is read through its commit log, so the windows closed at the
-    # end of the input go to a folder of their own.
-    alert_stream.flush_open_windows(samples, rules, emitted).write.mode("overwrite").parquet(f"{base}/alerts_at_end")
-    return emitted.unionByName(spark.read.schema(schema).parquet(f"{base}/alerts_at_end"))
+    return emitted.unionByName(alert_stream.open_windows(samples, rules))

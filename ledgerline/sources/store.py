@@ -9,8 +9,8 @@ Tables are ``<root>/<layer>/<table>``. Two kinds exist:
   itself and a failed write leaves the previous version in place. Old versions
   are left for the operator's retention policy; the store deletes nothing.
 * **Histories** (audit log, predictions, incidents, ledgers) are appended per
-  run into partition ``_run=<id>`` with dynamic partition overwrite, so a
-  rerun of the same run replaces its own rows instead of doubling them. New
+  run into partition ``_run=<id>``, which a rerun of the same run overwrites,
+  so its rows are replaced instead of doubled, also by none. New
   columns are accepted when ``evolve`` is set and read back with schema merge.
 
 One writer per store is assumed; :meth:`TableStore.lock` makes that explicit.
@@ -121,9 +121,8 @@ class TableStore:
                     raise ValueError(f"{name}: column {f.name} is {have[f.name]}, not {f.dataType}")
             df = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(have[c]).alias(c) for c in have],
                            *new_cols)
-        (df.withColumn(RUN_COLUMN, F.lit(run_id))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(RUN_COLUMN).parquet(self.path(name)))
+        # The run's own partition is written by name, so that a rerun without rows empties it.
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/{RUN_COLUMN}={run_id}")
 
     def history_rows(self, name: str, schema: StructType | str) -> DataFrame:
         """History rows with the id of the run that wrote them (``_run``); empty when absent."""
@@ -134,11 +133,19 @@ class TableStore:
 
     # --- single writer -------------------------------------------------------
     @contextlib.contextmanager
-    def lock(self, owner: str):
-        """Hold the store's writer lock for the block (an atomically created marker file)."""
+    def lock(self, owner: str, take_over: bool = False):
+        """Hold the store's writer lock for the block (an atomically created marker file).
+
+        A run that was killed leaves its marker. The same ``owner`` may go on with it; any other
+        needs ``take_over``, to be given only when that run is known to be gone.
+        """
         fs, p = self._fs_path(f"{self.root}/_LOCK")
         if not fs.createNewFile(p):
-            raise StoreLockedError(f"another run holds {self.root}/_LOCK")
+            marker = fs.open(p)
+            holder = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(marker, "UTF-8")
+            marker.close()
+            if not take_over and holder != owner:
+                raise StoreLockedError(f"run {holder} holds {self.root}/_LOCK")
         try:
             out = fs.create(p, True)
             out.write(bytearray(owner.encode()))

@@ -4,9 +4,8 @@ A sample counts when it arrives at most ``lateness`` after its own time; later
 ones are dropped by an explicit filter, so the result does not depend on how
 the input is cut into micro-batches. The event-time watermark (the same
 ``lateness``) closes a window only once no counted sample can still reach it,
-and the append-mode sink then writes each breaching window once. When the
-input is finished, :func:`flush_open_windows` closes the windows the
-watermark has not yet passed. Repeated samples are dropped with watermark
+and the append-mode sink then writes each breaching window once.
+:func:`open_windows` gives the alerts of windows the watermark has not yet passed. Repeated samples are dropped with watermark
 state, and the checkpoint lets a restarted query neither lose nor repeat alerts.
 """
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.operators.alerts import MAX_RULES, breached, metric_alerts
+from ledgerline.operators.alerts import MICROS_PER_MINUTE, breached, metric_alerts
 
 DEFAULT_LATENESS_HOURS = 7
 
@@ -28,9 +27,7 @@ def counted_samples(samples: DataFrame, lateness_hours: int = DEFAULT_LATENESS_H
 
 
 def _rule_configs(rules: DataFrame) -> list[tuple[int, int]]:
-    """Distinct (window, slide) pairs of the rule table: bounded by the number of rules."""
-    if rules.limit(MAX_RULES + 1).count() > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} alert rules")
+    """Distinct (window, slide) pairs of the rule table; each needs an aggregate of its own."""
     return [(r[0], r[1]) for r in rules.select("window_minutes", "every_minutes").distinct().collect()]
 
 
@@ -45,7 +42,7 @@ def streaming_alerts(samples: DataFrame, rules: DataFrame, lateness_hours: int =
     parts = []
     for window_minutes, every_minutes in _rule_configs(rules):
         cfg = rules.filter((F.col("window_minutes") == window_minutes) & (F.col("every_minutes") == every_minutes))
-        agg = (clean.join(F.broadcast(cfg), "metric_name", "inner")
+        agg = (clean.join(cfg, "metric_name", "inner")
                .groupBy(F.window("ts", f"{window_minutes} minutes", f"{every_minutes} minutes").alias("w"),
                         "rule_name", "resource")
                .agg(F.sum("value").alias("_sum"), F.count("value").alias("_n"),
@@ -77,10 +74,16 @@ def start_alert_stream(spark: SparkSession, source: str, schema, rules: DataFram
     return writer.start()
 
 
-def flush_open_windows(samples: DataFrame, rules: DataFrame, emitted: DataFrame,
-                       lateness_hours: int = DEFAULT_LATENESS_HOURS) -> DataFrame:
-    """At the end of the input: breaching windows over the counted samples that the
-    stream has not emitted yet (those the watermark had not closed)."""
-    final = metric_alerts(counted_samples(samples, lateness_hours), rules)
-    keys = ["rule_name", "resource", "window_start"]
-    return final.join(emitted.select(*keys), keys, "left_anti")
+def open_windows(samples: DataFrame, rules: DataFrame, lateness_hours: int = DEFAULT_LATENESS_HOURS) -> DataFrame:
+    """Alerts as they stand of the windows that the watermark has not passed.
+
+    Only samples that can lie in such a window are read again.
+    """
+    counted = counted_samples(samples, lateness_hours).filter(F.col("value").isNotNull())
+    newest = counted.agg(F.unix_micros(F.max(F.col("ts").cast("timestamp")))).first()[0]
+    longest = rules.agg(F.max("window_minutes")).first()[0]
+    if newest is None or longest is None:
+        return metric_alerts(counted.limit(0), rules)
+    passed = newest - lateness_hours * 60 * MICROS_PER_MINUTE
+    recent = counted.filter(F.col("ts") >= F.timestamp_micros(F.lit(passed - longest * MICROS_PER_MINUTE)))
+    return metric_alerts(recent, rules).filter(F.col("window_end") > F.timestamp_micros(F.lit(passed)))

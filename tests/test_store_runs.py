@@ -1,8 +1,10 @@
 """Store round trips, reruns without double history, the nightly run and the incremental merge."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import SAMPLE_CUSTOMERS, SAMPLE_ORDERS, T0, T1, customers, orders
 from ledgerline.operators import cleanse
@@ -49,6 +51,44 @@ def test_lock_allows_one_writer(spark, scratch):
         pass
 
 
+def test_a_killed_run_goes_on_and_others_take_over_only_on_purpose(spark, scratch):
+    store = TableStore(spark, scratch)
+    (Path(scratch) / "_LOCK").write_text("night-1")  # as a killed run leaves it
+    with pytest.raises(StoreLockedError):
+        with store.lock("night-2"):
+            pass
+    with store.lock("night-1"):
+        pass
+    (Path(scratch) / "_LOCK").write_text("night-1")
+    with store.lock("night-2", take_over=True):
+        pass
+
+
+def test_rerun_without_rows_and_empty_history(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = spark.createDataFrame([(1, "a")], "n int, s string")
+    store.append_history(rows, "gold.h", "r1")
+    store.append_history(rows.where("n > 1"), "gold.h", "r1")
+    assert store.read("gold.h").count() == 0
+    store.ensure_table("gold.empty", "n int", history=True)
+    assert store.exists("gold.empty") and store.read("gold.empty").columns == ["n"]
+
+
+def test_clean_rerun_of_a_failed_night_leaves_no_incident(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    source = source_extract(customers(spark, SAMPLE_CUSTOMERS)), source_extract(orders(spark, SAMPLE_ORDERS))
+    report = runs.q.data_quality_report
+    fails = lambda c, o, at: report(c, o, at).withColumn("status", F.lit("FAIL")).withColumn("failed_records", F.lit(3).cast("long"))
+    monkeypatch.setattr(runs.q, "data_quality_report", fails)
+    with pytest.raises(Exception, match="(?i)quality|critical"):
+        runs.run_pipeline(store, *source, AT, "c1")
+    assert store.read(runs.INCIDENTS).count() > 0
+    monkeypatch.undo()
+    summary = runs.run_pipeline(store, *source, AT, "c1").first()
+    assert (summary.incidents_raised, summary.status) == (0, "HEALTHY")
+    assert store.read(runs.INCIDENTS).count() == 0
+
+
 def test_retries_wait_between_attempts():
     calls, waits = [], []
 
@@ -64,7 +104,7 @@ def test_retries_wait_between_attempts():
         with_retries(lambda: (_ for _ in ()).throw(OSError("down")), 2, 30, sleep=waits.append)
 
 
-def test_nightly_run_twice_and_failed_gate_still_logs(spark, scratch):
+def test_nightly_run_twice_keeps_one_history(spark, scratch):
     store = TableStore(spark, scratch)
     src_c = source_extract(customers(spark, SAMPLE_CUSTOMERS))
     src_o = source_extract(orders(spark, SAMPLE_ORDERS))

@@ -1,10 +1,15 @@
 """Streaming jobs equal their batch definitions and resume from their checkpoints."""
 
 import datetime as dt
+import shutil
+
+import pytest
 
 from frames import SAMPLE_CUSTOMERS, T0, T1, customers, orders
 from ledgerline.operators import cleanse
 from ledgerline.operators.alerts import default_rules, metric_alerts
+from ledgerline.plans import cleansing, streams
+from ledgerline.sources.files import load_table
 from ledgerline.sources.store import TableStore
 from ledgerline.streaming import alerts as alert_stream
 from ledgerline.streaming import orders as order_stream
@@ -44,7 +49,39 @@ def test_alert_stream_drops_late_samples_and_matches_batch(spark, scratch):
                                         f"{scratch}/ckpt")
     q.awaitTermination()
     emitted = spark.read.parquet(f"{scratch}/alerts")
-    final = emitted.unionByName(alert_stream.flush_open_windows(df, rules, emitted))
-    want = metric_alerts(alert_stream.counted_samples(df), rules)
-    assert sorted(final.collect()) == sorted(want.collect())
-    assert all(r.value <= 15 for r in final.collect())
+    want = metric_alerts(alert_stream.counted_samples(df), rules).collect()
+    passed = base + dt.timedelta(minutes=600 - 7 * 60)
+    is_open = lambda r: r.window_end.replace(tzinfo=dt.timezone.utc) > passed
+    assert sorted(emitted.collect()) == sorted(r for r in want if not is_open(r)) != []
+    assert sorted(alert_stream.open_windows(df, rules).collect()) == sorted(r for r in want if is_open(r)) != []
+    assert all(r.value <= 15 for r in want)
+
+
+def test_alert_stream_neither_loses_nor_repeats_after_a_stop(spark, scratch):
+    base = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
+    schema = "resource string, metric_name string, ts timestamp, value double, arrived_at timestamp"
+    times = [base + dt.timedelta(minutes=m) for m in range(0, 1800, 2)]
+    df = spark.createDataFrame([("db1", "connection_failed", t, 4.0, t) for t in times], schema)
+    rules = default_rules(spark)
+    for early in (True, False):
+        half = df.where((df.ts < times[450]) == early)
+        half.coalesce(1).write.mode("append").parquet(f"{scratch}/metrics")
+        alert_stream.start_alert_stream(spark, f"{scratch}/metrics", df.schema, rules, f"{scratch}/alerts",
+                                        f"{scratch}/ckpt").awaitTermination()
+    emitted = spark.read.parquet(f"{scratch}/alerts")
+    assert sorted(emitted.unionByName(alert_stream.open_windows(df, rules)).collect()) == sorted(
+        metric_alerts(df, rules).collect())
+
+
+@pytest.mark.parametrize("files", [None, 3])
+def test_stream_jobs_read_tables_stored_as_a_file_or_a_folder(spark, small_dir, scratch, files):
+    for name in ("customers_raw", "orders_raw", "resource_metrics", "alert_rules"):
+        target = f"{scratch}/{name}.parquet"
+        if files:
+            load_table(spark, small_dir, name).repartition(files).write.parquet(target)
+        else:
+            shutil.copy(f"{small_dir}/{name}.parquet", target)
+    streamed, cleansed = streams.silver_orders_stream(spark, scratch), cleansing.silver_orders(spark, scratch)
+    assert streamed.count() == cleansed.count() > 0
+    assert streamed.exceptAll(cleansed.select(streamed.columns)).isEmpty()
+    assert streams.metric_alerts_stream(spark, scratch).count() > 0
