@@ -125,4 +125,4 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
         for batch in batches:
             yield pd.Series([b"".join(map(token, np.frombuffer(ids, np.uint32).tolist())) for ids in batch])
 
-    return encoded.withColumn("decoded", F.pandas_udf(decode, "binary", F.PandasUDFType.SCALAR_ITER)("ids"))
+    return encoded.withColumn("decoded", F.pandas_udf(decode, "binary")("ids"))

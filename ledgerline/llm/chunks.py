@@ -8,8 +8,6 @@ answer. Both ways, a key that a chunk has a thousand times travels once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -123,8 +121,3 @@ def contains(found: pd.DataFrame, keys: np.ndarray, n_buckets: int, bits: int =
         own = order[bounds[b]:bounds[b + 1]]
         hit[own] |= np.isin(quotient[own], unpack(data))
     return hit[place]
-
-
-def batches_of(rows: pd.DataFrame, size: int = 1_000) -> Iterator[pd.DataFrame]:
-    for start in range(0, len(rows), size):
-        yield rows.iloc[start:start + size]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.chunks import word_hashes
-from ledgerline.llm.links import join_spread
+from ledgerline.operators.joins import join_spread
 from ledgerline.session import materialize
 
 NEAR_WORDS = 8

@@ -1,27 +1,13 @@
-"""Joins on keys that a large part of all rows may share, and groups of linked rows."""
+"""Groups of rows that are linked directly or over others."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import join_spread
 from ledgerline.session import materialize
 
-PARTS = 16
-
-
-def join_spread(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner",
-                parts: int = PARTS) -> DataFrame:
-    """Join ``rows`` with the one row that ``per_key`` has for each ``key``.
-
-    The rows of a key are dealt out in ``parts`` by the column ``spread_by``, and
-    ``per_key`` is repeated for each part, so a common key is not joined in one task.
-    """
-    part = F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")
-    repeated = per_key.withColumn("_part", F.explode(F.array(*map(F.lit, range(parts)))))
-    return rows.withColumn("_part", part).join(repeated, [key, "_part"], how).drop("_part")
-
-
 def linked_groups(links: DataFrame) -> DataFrame:
     """``(node, group)``: the smallest node that each linked node can be reached from.
 
@@ -45,7 +31,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("group")).unionByName(smallest)
 
 
-def _star(edges: DataFrame, chosen) -> DataFrame:
+def _star(edges: DataFrame, chosen: Column) -> DataFrame:
     """Link the chosen neighbours ``b`` of each ``a`` to the smallest of ``a`` and its neighbours."""
     smallest = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("smallest"))
     return (join_spread(edges.where(chosen), smallest, "a", "b")

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.chunks import window_hashes, word_hashes
-from ledgerline.llm.links import join_spread, linked_groups
+from ledgerline.llm.links import linked_groups
+from ledgerline.operators.joins import join_spread
 from ledgerline.session import materialize
 
 SHINGLE = 5
@@ -129,7 +130,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILA
     centres = texts.join(pairs.select(F.col("b").alias("text_key")).distinct(), "text_key", "left_semi")
     with_centre = join_spread(pairs, centres.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b", "a")
     both = with_centre.join(texts.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a")
-    compare = F.pandas_udf(_similar, "double", F.PandasUDFType.SCALAR_ITER)
+    compare = F.pandas_udf(_similar, "double")
     return both.withColumn("similarity", compare("text_a", "text_b")).where(
         F.col("similarity") >= similarity).select("a", "b")
 

@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.binary_files import read_binary_files, write_binary_files
+from ledgerline.operators.joins import join_spread
 
 ARCHIVE_BYTES = 16 << 20
 READ_BYTES = 64 << 10
-# Copies of one payload are joined with their first page in so many parts.
-SPREAD = 16
 DATE = "2024-01-01T00:00:00Z"
 
 GZIP = 16 + zlib.MAX_WBITS
@@ -103,16 +102,14 @@ def _parse(record: bytearray) -> dict:
 def with_first_page(pages: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
     """Add ``first_id`` to pages whose payload an earlier page has; NULL for the others.
 
-    Copies of one payload may be a large part of all pages, so they are dealt out in
-    ``SPREAD`` parts before the join, each with its own row of the first page.
+    Copies of one payload may be a large part of all pages, so they are spread out for the join.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     keyed = pages.withColumns({"_digest": F.sha1(payload), "_bytes": F.length(payload)})
     firsts = (keyed.where(F.col("_bytes") >= min_payload_bytes).groupBy("_digest")
               .agg(F.min("page_id").alias("_first"), F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
-              .select("_digest", "_first", F.explode(F.array(*map(F.lit, range(SPREAD)))).alias("_part")))
-    part = F.pmod(F.xxhash64("page_id"), F.lit(SPREAD)).cast("int")
-    return (keyed.withColumn("_part", part).join(firsts, ["_digest", "_part"], "left")
+              .select("_digest", "_first"))
+    return (join_spread(keyed, firsts, "_digest", "page_id", "left")
             .withColumn("first_id", F.when(F.col("page_id") != F.col("_first"), F.col("_first"))))
 
 
