@@ -150,6 +150,5 @@ def score_toxicity(documents: DataFrame, model: SentenceModel, sentence_threshol
                 rows.append((noisy_or(scores), found))
             yield pd.DataFrame(rows, columns=["score", "sentences"])
 
-    scored = F.pandas_udf(score, "score double, sentences array<struct<start: int, end: int, score: double>>",
-                          F.PandasUDFType.SCALAR_ITER)
+    scored = F.pandas_udf(score, "score double, sentences array<struct<start: int, end: int, score: double>>")
     return documents.withColumn("toxicity", scored("text"))
