@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import reports
-from ledgerline.operators.governance import governed_view
+from ledgerline.operators.governance import CUSTOMER_POLICY, governed_view
 from ledgerline.plans.frames import RetailFrames
 from ledgerline.session import DEFAULT_RUN_AT
 
@@ -111,3 +111,6 @@ def governed_customers(spark: SparkSession, data_dir: str, groups: tuple[str, ..
     return governed_view(RetailFrames(spark, data_dir).silver_customers, groups)
 
 
+def governed_customer_sales(spark: SparkSession, data_dir: str, groups: tuple[str, ...] = ("analysts",)) -> DataFrame:
+    """The customer sales mart as a reader in ``groups`` may see it: with the customers' city row filter."""
+    return governed_view(gold_customer_sales(spark, data_dir), groups, {"row_filter": CUSTOMER_POLICY["row_filter"]})
