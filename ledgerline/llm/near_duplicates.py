@@ -5,8 +5,9 @@ similarity. For each run and each level of its count, a Poisson process throws p
 in time at the slots of the signature; a slot keeps the earliest. Levels double in
 width, and a point within a level counts only up to the run's own count, so two texts
 agree in a slot with a chance equal to their similarity, and only early points are ever
-made. Texts that agree in a whole band of slots are candidates; their multisets are then
-compared exactly.
+made. Texts that agree in a whole band of slots are candidates. All texts of a band are
+compared with the likely original first. Texts that this leaves apart, though bands connect
+them, are then compared with all of their family, exactly and in blocks of a bounded size.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.chunks import window_hashes, word_hashes
@@ -27,8 +28,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # At a similarity of 0.8, a pair shares no band with a chance of 1 in 100,000.
 BANDS, ROWS = 30, 5
-# Rounds in which texts that their band's centre did not all reach get other partners.
-ROUNDS = 4
+# Runs of words that a block of a family holds, and that signatures are made of at once.
+BLOCK_RUNS = 1_000_000
 # Texts whose keys may be broadcast to pick them out before a shuffle (8 bytes each).
 BROADCAST_KEYS = 200_000
 
@@ -55,34 +56,34 @@ def shingles(text: str | None, size: int = SHINGLE) -> tuple[np.ndarray, np.ndar
     return np.unique(window_hashes(words, min(size, len(words))), return_counts=True)
 
 
-def bag_signature(runs: np.ndarray, counts: np.ndarray, slots: int) -> np.ndarray:
-    """Earliest time in each slot; empty bags have no signature."""
-    seeds, low, width, most = [], [], [], []
-    level, bottom, top = 0, 0, 1
+def bag_signatures(bags: list[tuple[np.ndarray, np.ndarray]], slots: int) -> np.ndarray:
+    """Earliest time in each slot, one row for each bag; bags may not be empty."""
+    runs, counts = (np.concatenate(part) for part in zip(*bags))
+    of = np.repeat(np.arange(len(bags)), [len(bag[0]) for bag in bags])
+    points, level, bottom, top = [], 0, 0, 1
     while bottom < counts.max():
         inside = counts > bottom
-        seeds.append(_mixed(runs[inside] + np.uint64((level + 1) * STREAM % (1 << 64))))
-        low.append(np.full(inside.sum(), bottom))
-        width.append(np.full(inside.sum(), top - bottom))
-        most.append(counts[inside])
+        seeds = _mixed(runs[inside] + np.uint64((level + 1) * STREAM % (1 << 64)))
+        points.append((of[inside], seeds, np.full(len(seeds), bottom), np.full(len(seeds), top - bottom), counts[inside]))
         level, bottom, top = level + 1, top, 2 * top
-    seeds, low, width, most = map(np.concatenate, (seeds, low, width, most))
-    until = slots * (np.log(slots) + 4) / counts.sum()
-    while True:
-        signature = np.full(slots, np.inf)
-        state, time, at, span, own = seeds, np.zeros(len(seeds)), low, width, most
+    levels = [np.concatenate(part) for part in zip(*points)]
+    until = slots * (np.log(slots) + 4) / np.bincount(of, counts)
+    signatures, unfilled = np.full((len(bags), slots), np.inf), np.ones(len(bags), bool)
+    while unfilled.any():
+        of, state, at, span, own = (part[unfilled[levels[0]]] for part in levels)
+        time = np.zeros(len(state))
         while len(state):
             state = _mixed(state + np.uint64(STREAM))
             time = time - np.log(_uniform(state)) / span
-            early = time <= until
-            state, time, at, span, own = state[early], time[early], at[early], span[early], own[early]
+            early = time <= until[of]
+            of, state, time, at, span, own = (part[early] for part in (of, state, time, at, span, own))
             place = _mixed(state ^ np.uint64(0xA0761D6478BD642F))
             counted = at + (_uniform(place) * span).astype(np.int64) < own
             slot = (_mixed(place) % np.uint64(slots)).astype(np.int64)
-            np.minimum.at(signature, slot[counted], time[counted])
-        if np.isfinite(signature).all():
-            return signature
+            np.minimum.at(signatures.reshape(-1), (of * slots + slot)[counted], time[counted])
+        unfilled = ~np.isfinite(signatures).all(axis=1)
         until *= 2
+    return signatures
 
 
 def bag_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -92,18 +93,28 @@ def bag_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.nda
     return common / max(1, int(a[1].sum() + b[1].sum()) - common)
 
 
+def _band_keys(bags: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    times = bag_signatures(bags, BANDS * ROWS).view(np.uint64).reshape(-1, BANDS, ROWS)
+    bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(bags), 1))
+    for i in range(ROWS):
+        bands = _mixed(bands * np.uint64(31) + times[:, :, i])
+    return bands.view(np.int64)
+
+
 def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for texts in batches:
-        rows = []
+        keys, bags, size = [], [], 0
         for key, text in texts.itertuples(index=False):
-            runs, counts = shingles(text)
-            if len(runs):
-                times = bag_signature(runs, counts, BANDS * ROWS).view(np.uint64).reshape(BANDS, ROWS)
-                bands = np.arange(BANDS, dtype=np.uint64)
-                for i in range(ROWS):
-                    bands = _mixed(bands * np.uint64(31) + times[:, i])
-                rows.append((key, bands.view(np.int64)))
-        yield pd.DataFrame(rows, columns=["text_key", "bands"])
+            bag = shingles(text)
+            if len(bag[0]):
+                keys.append(key)
+                bags.append(bag)
+                size += len(bag[0])
+            if size > BLOCK_RUNS // 4:
+                yield pd.DataFrame({"text_key": keys, "bands": list(_band_keys(bags))})
+                keys, bags, size = [], [], 0
+        if bags:
+            yield pd.DataFrame({"text_key": keys, "bands": list(_band_keys(bags))})
 
 
 def _similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -117,16 +128,21 @@ def _similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Seri
         yield pd.Series(similarity, dtype="float64")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs ``(a, b)`` of text keys whose texts are similar enough, compared exactly.
+def _texts_of(named: DataFrame, texts: DataFrame) -> DataFrame:
+    """``text_key, text`` once for each key in ``named``; ``texts`` may have a text more than once.
 
-    ``texts`` may have a text more than once. Only texts that a pair names are shuffled,
-    unless there are too many to broadcast their keys.
+    Other texts are not shuffled, unless there are too many keys to broadcast.
     """
-    named = materialize(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct())
     if named.count() <= BROADCAST_KEYS:
-        texts = texts.join(F.broadcast(named), "text_key", "left_semi")
-    texts = texts.groupBy("text_key").agg(F.first("text").alias("text"))
+        texts = texts.join(F.broadcast(named.select("text_key")), "text_key", "left_semi")
+    else:
+        texts = texts.join(named, "text_key", "left_semi")
+    return texts.groupBy("text_key").agg(F.first("text").alias("text"))
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The pairs ``(a, b)`` of text keys whose texts are similar enough, compared exactly."""
+    texts = _texts_of(materialize(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()), texts)
     centres = texts.join(pairs.select(F.col("b").alias("text_key")).distinct(), "text_key", "left_semi")
     with_centre = join_spread(pairs, centres.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b", "a")
     both = with_centre.join(texts.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a")
@@ -153,28 +169,87 @@ def _by_company(bands: DataFrame) -> DataFrame:
     return bands.join(places, "text_key")
 
 
-def find_links(signed: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame | None:
-    """Links between similar texts that share a band, enough to connect each group."""
-    def bands(of: DataFrame) -> DataFrame:
-        return of.select("text_key", F.explode("bands").alias("band"))
-    pairs, links = materialize(centre_pairs(_by_company(bands(signed)))), None
-    for turn in range(ROUNDS + 1):
-        if pairs.isEmpty():
-            break
-        found = materialize(similar_pairs(pairs, texts, similarity))
-        links = found if links is None else links.unionByName(found)
-        if turn == ROUNDS:
-            break
-        # Around centres that did not reach everyone, meet again in smaller bands, in another order.
-        unreached = pairs.join(found, ["a", "b"], "left_anti").select("b").distinct()
-        unsettled = pairs.join(unreached, "b", "left_semi").select(F.col("a").alias("text_key")).distinct()
-        again = signed.join(unsettled, "text_key", "left_semi")
-        other = F.element_at("bands", turn + 1)
-        smaller = (again.select("text_key", F.explode("bands").alias("band"), F.pmod(other, F.lit(2)).alias("part"))
-                   .select("text_key", F.xxhash64("band", "part").alias("band"),
-                           F.xxhash64("text_key", F.lit(turn)).alias("place")))
-        pairs = materialize(centre_pairs(smaller).join(pairs, ["a", "b"], "left_anti"))
-    return links
+def _elements(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Runs of each text as a set: the second, third, ... copy of a run is an element of its own."""
+    for texts in batches:
+        sets = []
+        for runs, counts in map(shingles, texts):
+            copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            sets.append(_mixed(np.repeat(runs, counts) + copy.astype(np.uint64) * np.uint64(STREAM)).tobytes())
+        yield pd.Series(sets)
+
+
+def block_links(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links from the strays of a block to its members, one for each group that a stray reaches.
+
+    ``block`` has ``text_key, group, stray, elements``.
+    """
+    sets = [np.frombuffer(elements, np.uint64) for elements in block["elements"]]
+    stray, keys, groups = (block[name].to_numpy() for name in ("stray", "text_key", "group"))
+    members = np.flatnonzero(~stray)
+    links = []
+    if len(members):
+        sizes = np.array([len(sets[i]) for i in members])
+        elements, owner = np.concatenate([sets[i] for i in members]), np.repeat(np.arange(len(members)), sizes)
+        order = np.argsort(elements)
+        elements, owner = elements[order], owner[order]
+        for i in np.flatnonzero(stray):
+            own = np.sort(sets[i])
+            start, end = np.searchsorted(elements, own), np.searchsorted(elements, own, "right")
+            found = end - start
+            places = np.arange(found.sum()) + np.repeat(start - np.cumsum(found) + found, found)
+            common = np.bincount(owner[places], minlength=len(members))
+            near = members[common >= similarity * (len(own) + sizes - common)]
+            near = near[groups[near] != groups[i]]
+            links += [(keys[i], keys[near[j]]) for j in np.unique(groups[near], return_index=True)[1]]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def stray_links(pairs: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links between ``groups`` that the compared ``pairs`` did not show.
+
+    Pairs connect texts to families. In each family of several groups, the texts outside
+    the largest group are strays. They are compared with all texts of the family: both are
+    dealt into blocks of about ``BLOCK_RUNS`` runs, and every block of strays meets every
+    block of members in a task of its own.
+    """
+    families = linked_groups(pairs).select(F.col("node").alias("text_key"), F.col("group").alias("family"))
+    placed = materialize(families.join(groups, "text_key", "left").withColumn("group", F.coalesce("group", "text_key")))
+    parts = placed.groupBy("family", "group").agg(F.count(F.lit(1)).alias("n"))
+    split = (parts.groupBy("family").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.sum("n").alias("n"),
+                                         F.count(F.lit(1)).alias("groups"))
+             .where("groups > 1 AND n > 2").select("family", "main"))  # two texts have been compared
+    open_texts = materialize(join_spread(placed, split, "family", "text_key"))
+    sets = materialize(_texts_of(open_texts, texts).select(
+        "text_key", F.pandas_udf(_elements, "binary")("text").alias("elements")).join(open_texts, "text_key")
+        .withColumn("stray", F.col("group") != F.col("main")))
+    runs = F.octet_length("elements") / 8
+    def blocks(of: Column) -> Column:
+        return F.ceil(F.sum(F.when(of, runs).otherwise(0)) / BLOCK_RUNS).cast("int")
+    dealt = join_spread(sets, sets.groupBy("family").agg(blocks(F.lit(True)).alias("n_members"),
+                                                         blocks(F.col("stray")).alias("n_strays")), "family", "text_key")
+    def block(n: str) -> Column:
+        return F.pmod(F.xxhash64("text_key"), F.col(n)).cast("int")
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["family", "text_key", "group", "elements"]
+    members = dealt.select(*columns, F.lit(False).alias("stray"), block("n_members").alias("m"), every("n_strays").alias("s"))
+    strays = dealt.where("stray").select(*columns, "stray", every("n_members").alias("m"), block("n_strays").alias("s"))
+    return members.unionByName(strays).groupBy("family", "m", "s").applyInPandas(
+        lambda rows: block_links(rows, similarity), "a long, b long")
+
+
+def similar_groups(signed: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``text_key, group`` for texts that are linked to a similar one, directly or over others."""
+    def grouped(links: DataFrame) -> DataFrame:
+        return materialize(linked_groups(links).withColumnRenamed("node", "text_key"))
+    bands = signed.select("text_key", F.explode("bands").alias("band"))
+    pairs = materialize(centre_pairs(_by_company(bands)))
+    groups = grouped(similar_pairs(pairs, texts, similarity))
+    more = materialize(stray_links(pairs, groups, texts, similarity))
+    if more.isEmpty():
+        return groups
+    return grouped(more.unionByName(groups.select(F.col("text_key").alias("a"), F.col("group").alias("b"))))
 
 
 def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -182,22 +257,14 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY)
 
     ``group_id`` is the smallest ``doc_id`` of the documents that are linked by similar
     texts, directly or over others. Equal texts are one text from the start, also empty
-    and NULL ones among themselves. In each band, all texts are compared with one of them,
-    first the likely original, then others, so no pair of a large band is listed. A text
-    without a similar one is its own group.
+    and NULL ones among themselves. A text without a similar one is its own group.
     """
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     signed = materialize(keyed.select("text_key", "text").mapInPandas(_bands, "text_key long, bands array<long>")
                          .groupBy("text_key").agg(F.first("bands").alias("bands")))
-    links = find_links(signed, keyed.select("text_key", "text"), similarity)
-    ids = keyed.select("doc_id", "text_key")
-    if links is None:
-        grouped = ids.withColumn("group", F.col("text_key"))
-    else:
-        groups = linked_groups(links).withColumnRenamed("node", "text_key")
-        grouped = join_spread(ids, groups, "text_key", "doc_id", "left").withColumn(
-            "group", F.coalesce("group", "text_key"))
-    grouped = materialize(grouped)
+    groups = similar_groups(signed, keyed.select("text_key", "text"), similarity)
+    grouped = materialize(join_spread(keyed.select("doc_id", "text_key"), groups, "text_key", "doc_id", "left")
+                          .withColumn("group", F.coalesce("group", "text_key")))
     first = (grouped.groupBy("group").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("group", "first", F.lit(True).alias("shared")))
     return join_spread(grouped, first, "group", "doc_id", "left").select(
