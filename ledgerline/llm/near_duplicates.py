@@ -163,10 +163,13 @@ def centre_pairs(banded: DataFrame) -> DataFrame:
 
 
 def _by_company(bands: DataFrame) -> DataFrame:
-    """Place first the texts that share their bands with the most others: a family's original."""
+    """Bands that several texts have, with a ``place`` for each text.
+
+    Texts that share their bands with the most others come first: a family's original.
+    """
     company = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    places = join_spread(bands, company, "band", "text_key").groupBy("text_key").agg((-F.sum("n")).alias("place"))
-    return bands.join(places, "text_key")
+    shared = materialize(join_spread(bands, company, "band", "text_key"))
+    return shared.join(shared.groupBy("text_key").agg((-F.sum("n")).alias("place")), "text_key").drop("n")
 
 
 def _elements(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
