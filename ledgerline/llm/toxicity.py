@@ -2,7 +2,8 @@
 
 Only documents are labelled, but a few sentences make one toxic. Each sentence gets a
 probability from its words and their beginnings (inflected languages vary the endings), and a document is toxic if any sentence is: the noisy-or of
-its sentences. The word weights are fitted so that this noisy-or meets the document
+its sentences. A sentence without a weighted word adds nothing to it, so the length of a
+text is no sign by itself. The word weights are fitted so that this noisy-or meets the document
 labels; afterwards the same weights point out the offending sentences.
 """
 
@@ -35,8 +36,12 @@ MIN_LIFT = 4.0
 STEPS = 500
 STEP_SIZE = 2.0
 SHRINK = 3e-5
-MAX_PULL = 1e6
-START_BIAS = -7.0
+# Weight that a sentence's words must outweigh.
+BIAS = -7.0
+# In the fit only: minus the log of the chance that a document has its label for no word of it.
+UNEXPLAINED = 0.1
+# Least chance of a sentence that counts for its document. Fainter ones are in every long text.
+MIN_CHANCE = 0.2
 
 
 def word_features(word: str) -> list[str]:
@@ -58,9 +63,16 @@ class WordWeights(dict):
         return total
 
 
+def evidence(weights: np.ndarray) -> np.ndarray:
+    """Minus the log of the chance that a sentence is clean, given the sum of its words' weights.
+
+    It counts from a sentence without weighted words, which has 0.
+    """
+    return np.maximum(np.logaddexp(0, np.minimum(weights + BIAS, 30)) - np.logaddexp(0, BIAS), 0.0)
+
+
 @dataclass
 class SentenceModel:
-    bias: float
     weights: dict[str, float]
 
     def word_weights(self) -> WordWeights:
@@ -72,12 +84,13 @@ class SentenceModel:
         for match in SENTENCE.finditer(text or ""):
             spans.append(match.span())
             sums.append(sum(map(of.__getitem__, set(WORD.findall(match[0].lower())))))
-        return spans, 1 / (1 + np.exp(-np.clip(np.array(sums, float) + self.bias, -30, 30)))
+        return spans, -np.expm1(-evidence(np.array(sums, float)))
 
 
 def noisy_or(scores: np.ndarray) -> float:
-    """Probability that at least one sentence is toxic; 0 without sentences."""
-    return float(-np.expm1(np.log1p(-np.minimum(scores, 1 - 1e-12)).sum()))
+    """Probability that at least one sentence is toxic; 0 if none has a chance worth counting."""
+    counted = np.minimum(scores[scores >= MIN_CHANCE], 1 - 1e-12)
+    return float(0.0 - np.expm1(np.log1p(-counted).sum()))
 
 
 def fit_sentences(texts: list[str], toxic: np.ndarray) -> SentenceModel:
@@ -97,22 +110,21 @@ def fit_sentences(texts: list[str], toxic: np.ndarray) -> SentenceModel:
             sentence.extend([len(owner)] * len(features))
             owner.append(document)
     if not words:
-        return SentenceModel(START_BIAS, {})
+        return SentenceModel({})
     owner, words, sentence = (np.frombuffer(x, np.int32) for x in (owner, words, sentence))
 
-    # The last parameter is the bias of every sentence. Equal steps for all words, not scaled
-    # to each word's own slope, let words that many toxic documents share explain them first.
-    theta, speed = np.append(np.zeros(len(known)), START_BIAS), 0.0
+    # Equal steps for all words, not scaled to each word's own slope, let words that many toxic
+    # documents share explain them first.
+    theta, speed = np.zeros(len(known)), 0.0
     for _ in range(STEPS):
-        z = np.clip(np.bincount(sentence, theta[words], len(owner)) + theta[-1], -30, 30)
-        clean = np.bincount(owner, np.logaddexp(0, z), len(texts))  # -log of the chance of no toxic sentence
-        slope = np.where(toxic > 0, -np.minimum(1 / np.expm1(np.maximum(clean, 1e-6)), MAX_PULL), 1.0)
-        pull = slope[owner] / (1 + np.exp(-z)) / len(texts)
-        gradient = np.append(np.bincount(words, pull[sentence], len(known)), 0.0) + SHRINK * theta
-        gradient[-1] = 0.0
+        sums = np.bincount(sentence, theta[words], len(owner))
+        clean = UNEXPLAINED + np.bincount(owner, evidence(sums), len(texts))  # -log of the chance of no toxic sentence
+        slope = np.where(toxic > 0, -1 / np.expm1(clean), 1.0)
+        pull = slope[owner] / (1 + np.exp(-np.clip(sums + BIAS, -30, 30))) / len(texts)
+        gradient = np.bincount(words, pull[sentence], len(known)) + SHRINK * theta
         speed = 0.9 * speed - STEP_SIZE * gradient
         theta = theta + speed
-    return SentenceModel(float(theta[-1]), {w: float(theta[i]) for w, i in known.items() if abs(theta[i]) > 1e-3})
+    return SentenceModel({w: float(theta[i]) for w, i in known.items() if abs(theta[i]) > 1e-3})
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC,
