@@ -3,7 +3,8 @@
 A document's characters are counted by class and its words by a list of common words of
 its language. Both histograms are compared with those of all documents in that language
 by the Jensen-Shannon distance (0: equal, 1: nothing in common). Texts too short for a
-stable histogram are not judged by it.
+stable histogram are not judged by it. Texts whose language is not known are compared with
+each other, apart by script: those mostly in ASCII letters, and all others.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def _char_classes() -> np.ndarray:
 CHAR_CLASSES = _char_classes()
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-HISTOGRAMS = "language string, chars array<long>, common array<long>"
+HISTOGRAMS = "language string, other_script boolean, chars array<long>, common array<long>"
 
 
 def repeated_words(words: list[bytes], window: int = 3) -> int:
@@ -91,11 +92,11 @@ def histograms(texts: pd.Series, languages: pd.Series) -> pd.DataFrame:
     for text, language in zip(texts.fillna(""), languages):
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         chars = np.bincount(CHAR_CLASSES[np.minimum(codes, 128)], minlength=7)
-        language = language if language in lists else None
+        other_script = language is None and chars[OTHER] > chars[LOWER] + chars[UPPER]
         counts = Counter(text.lower().encode().split())
         common = [counts[word] for word in lists.get(language, ())]
-        rows.append((language, chars, np.array([*common, counts.total() - sum(common)])))
-    return pd.DataFrame(rows, columns=["language", "chars", "common"])
+        rows.append((language, other_script, chars, np.array([*common, counts.total() - sum(common)])))
+    return pd.DataFrame(rows, columns=["language", "other_script", "chars", "common"])
 
 
 def jensen_shannon(counts: Column, reference: Column) -> Column:
@@ -109,11 +110,11 @@ def jensen_shannon(counts: Column, reference: Column) -> Column:
 
 
 def language_references(documents: DataFrame) -> DataFrame:
-    """Summed histograms of all documents in each listed language, and of all others together."""
+    """Summed histograms of all documents in each language, and of those without one by script."""
     def summed(name: str, size: int) -> Column:
         return F.array(*(F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0)) for i in range(size)))
     longest = max(len(words.split()) for words in COMMON_WORDS.values()) + 1
-    return (documents.select(F.pandas_udf(histograms, HISTOGRAMS)("text", "lang").alias("h")).select("h.*").groupBy("language")
+    return (documents.select(F.pandas_udf(histograms, HISTOGRAMS)("text", "lang").alias("h")).select("h.*").groupBy("language", "other_script")
             .agg(summed("chars", 7).alias("all_chars"), summed("common", longest).alias("all_common")))
 
 
@@ -125,17 +126,18 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     n_repeat_words, char_distance, word_distance, base_failed, kept``. NULL and empty texts
     have no words and are rejected. A distance is NULL where the text is too short for it,
     which rejects nothing; texts in a language without a word list are compared by
-    characters only, with each other.
+    characters only.
     """
     documents = documents.drop("quality")
-    references = F.broadcast(language_references(documents))  # a row for each listed language and one more
+    references = F.broadcast(language_references(documents))  # a row for each language
     counted = documents.withColumns({"_h": F.pandas_udf(histograms, HISTOGRAMS)("text", "lang"),
                                      "_r": F.pandas_udf(rule_counts, COUNTS)("text")})
-    judged = counted.join(references, F.col("_h.language").eqNullSafe(references["language"]), "left")
+    judged = counted.join(references, F.col("_h.language").eqNullSafe(references["language"])
+                          & (F.col("_h.other_script") == references["other_script"]), "left")
     n_chars = F.aggregate("_h.chars", F.lit(0).cast("long"), lambda a, x: a + x)
     n_words, repeats = F.col("_r.n_words"), F.col("_r.n_repeat_words")
     char_distance = F.when(n_chars >= MIN_CHARS, jensen_shannon(F.col("_h.chars"), F.col("all_chars")))
-    word_distance = F.when(F.col("_h.language").isNotNull() & (n_words >= MIN_WORDS_COMPARED), jensen_shannon(
+    word_distance = F.when(F.col("_h.language").isin(*COMMON_WORDS) & (n_words >= MIN_WORDS_COMPARED), jensen_shannon(
         F.col("_h.common"), F.slice("all_common", F.lit(1), F.size("_h.common"))))
     judged = judged.withColumns({"_c": char_distance, "_w": word_distance, "_f":
                                  (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)})
