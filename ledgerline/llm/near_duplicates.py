@@ -255,6 +255,16 @@ def similar_groups(signed: DataFrame, texts: DataFrame, similarity: float = SIMI
     return grouped(more.unionByName(groups.select(F.col("text_key").alias("a"), F.col("group").alias("b"))))
 
 
+def _grouped(documents: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id, text_key, group`` for every row; ``group`` is the key of one of the group's texts."""
+    keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    signed = materialize(keyed.select("text_key", "text").mapInPandas(_bands, "text_key long, bands array<long>")
+                         .groupBy("text_key").agg(F.first("bands").alias("bands")))
+    groups = similar_groups(signed, keyed.select("text_key", "text"), similarity)
+    return materialize(join_spread(keyed.select("doc_id", "text_key"), groups, "text_key", "doc_id", "left")
+                       .withColumn("group", F.coalesce("group", "text_key")))
+
+
 def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, text_key, group_id`` for every row of ``documents``.
 
@@ -262,12 +272,7 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY)
     texts, directly or over others. Equal texts are one text from the start, also empty
     and NULL ones among themselves. A text without a similar one is its own group.
     """
-    keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    signed = materialize(keyed.select("text_key", "text").mapInPandas(_bands, "text_key long, bands array<long>")
-                         .groupBy("text_key").agg(F.first("bands").alias("bands")))
-    groups = similar_groups(signed, keyed.select("text_key", "text"), similarity)
-    grouped = materialize(join_spread(keyed.select("doc_id", "text_key"), groups, "text_key", "doc_id", "left")
-                          .withColumn("group", F.coalesce("group", "text_key")))
+    grouped = _grouped(documents, similarity)
     first = (grouped.groupBy("group").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("group", "first", F.lit(True).alias("shared")))
     return join_spread(grouped, first, "group", "doc_id", "left").select(
@@ -277,9 +282,11 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY)
 def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One document of each group, the one with the smallest ``doc_id``; all columns kept.
 
-    Of rows that repeat this id, one stays.
+    Of rows in a group that repeat this id, one stays. Unrelated texts stay also where ids
+    repeat or are NULL.
     """
-    kept = (group_near_duplicates(documents, similarity).where(F.col("doc_id").eqNullSafe(F.col("group_id")))
-            .groupBy(F.struct("group_id").alias("_id")).agg(F.min("text_key").alias("_key")))
-    marked = documents.withColumns({"_id": F.struct(F.col("doc_id").alias("group_id")), "_key": F.xxhash64("text")})
+    order = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "text_key")
+    kept = (_grouped(documents, similarity).groupBy("group").agg(F.min(order).alias("first"))
+            .select(F.struct("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")))
+    marked = documents.withColumns({"_id": F.struct("doc_id"), "_key": F.xxhash64("text")})
     return marked.join(kept, ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"]).drop("_id", "_key")
