@@ -1,9 +1,8 @@
 """Compress token ids with an adaptive range coder, many blocks at a time.
 
-Each id is predicted from the two ids before it, from the one before it, and from the ids
-of the block so far. How often each prediction was right sets its share of the coding
-range, so all three are mixed and adapt as the block goes on. Blocks start afresh and carry a
-checksum. The steps of one block depend on each other, so numpy works on one step of all
+Each id is guessed twice: as the one last seen after the same two ids, and after the same one
+id. A symbol tells which guess is right, and an id that neither meets follows as two bytes.
+The shares of all symbols adapt as the block goes on. Blocks start afresh and carry a checksum. The steps of one block depend on each other, so numpy works on one step of all
 blocks at once.
 """
 
