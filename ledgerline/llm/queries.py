@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    bpe, decontamination, licenses, lines, near_duplicates, quality, repeats, toxicity, warc)
+    bpe, decontamination, lexical_search, licenses, lines, near_duplicates, personal_data, quality, repeats, toxicity, warc)
 from ledgerline.llm import token_files as writer
 from ledgerline.session import work_dir
 from ledgerline.sources.files import load_table
@@ -84,3 +84,19 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "tokens")
     writer.write_token_files(load_table(spark, data_dir, "documents"), path, writer.tokenizer_file())
     return writer.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers and other personal data."""
+    found = personal_data.find_personal_data(load_table(spark, data_dir, "documents"))
+    certain = ("email", "ip", "card", "phone")  # reported by their form alone
+    listed = personal_data.span_list(F.filter("personal_data", lambda span: span["kind"].isin(*certain)))
+    counts = [F.size(F.filter("personal_data", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in certain]
+    return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"),
+                        personal_data.span_list(F.col("personal_data")).alias("spans"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
