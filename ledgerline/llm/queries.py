@@ -90,9 +90,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds e-mail and IP addresses, card and phone numbers and other personal data."""
     found = personal_data.find_personal_data(load_table(spark, data_dir, "documents"))
     certain = ("email", "ip", "card", "phone")  # reported by their form alone
-    listed = personal_data.span_list(F.filter("personal_data", lambda span: span["kind"].isin(*certain)))
-    counts = [F.size(F.filter("personal_data", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in certain]
+    spans = lambda *kinds: F.filter("personal_data", lambda span: span["kind"].isin(*kinds))
+    listed = personal_data.span_list(spans(*certain))
+    counts = [F.size(spans(kind)).cast("long").alias(f"n_{kind}") for kind in certain]
     return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"),
                         personal_data.span_list(F.col("personal_data")).alias("spans"))
 
