@@ -135,7 +135,7 @@ def order_request_validation(authorized: DataFrame) -> DataFrame:
     })
 
 
-def _first_id(existing: DataFrame, id_col: str) -> int:
+def first_free_id(existing: DataFrame, id_col: str) -> int:
     """First free id after the greatest existing one (1 when empty): one scalar to the driver."""
     top = existing.agg(F.max(id_col)).first()[0]
     return int(top or 0) + 1
@@ -167,7 +167,7 @@ def customer_inserts(authorized: DataFrame, customers: DataFrame, at: dt.datetim
                       (F.col("request_seq") != F.col("_first_seq"), 409)], 201)
     decided = reqs.withColumn("status_code", F.when(status == -1, F.col("auth_status")).otherwise(status))
     accepted = number_rows(decided.filter(F.col("status_code") == 201), [F.col("request_seq").asc()],
-                           "customer_id", start=_first_id(customers, "customer_id"))
+                           "customer_id", start=first_free_id(customers, "customer_id"))
     outcomes = (decided.filter(F.col("status_code") != 201).withColumn("customer_id", F.lit(None).cast("long"))
                 .unionByName(accepted.select(*decided.columns, "customer_id")))
     new_rows = accepted.select("customer_id", *[F.col(f"_{c}").alias(c) for c in CUSTOMER_FIELDS],
@@ -232,7 +232,7 @@ def order_inserts(authorized: DataFrame, customers: DataFrame, orders: DataFrame
     status = _status([(F.col("auth_status") != 200, -1), (~F.col("valid"), 422), (~exists, 400)], 201)
     decided = reqs.withColumn("status_code", F.when(status == -1, F.col("auth_status")).otherwise(status))
     accepted = number_rows(decided.filter(F.col("status_code") == 201), [F.col("request_seq").asc()],
-                           "order_id", start=_first_id(orders, "order_id"))
+                           "order_id", start=first_free_id(orders, "order_id"))
     outcomes = (decided.filter(F.col("status_code") != 201).withColumn("order_id", F.lit(None).cast("long"))
                 .unionByName(accepted.select(*decided.columns, "order_id")))
     new_rows = accepted.select("order_id", F.col("_customer_id").alias("customer_id"),
@@ -268,7 +268,7 @@ def activity_rows(authorized: DataFrame, customer_outcomes: DataFrame, update_ou
 def activity_log_append(events: DataFrame, log: DataFrame, at: dt.datetime) -> DataFrame:
     """New activity rows with ids continuing after the log's greatest id, in request order."""
     numbered = number_rows(events, [F.col("request_seq").asc(), F.col("action").asc()], "id",
-                           start=_first_id(log, "id"))
+                           start=first_free_id(log, "id"))
     return numbered.select("id", "username", "role", "action", "resource", "detail",
                            F.col("status_code").cast("int"), ts_lit(at).alias("created_at"))
 
@@ -280,7 +280,7 @@ def user_seed_load(users: DataFrame, at: dt.datetime, seed=SEED_USERS) -> DataFr
     seeds = spark.createDataFrame([(i, u, r) for i, (u, r) in enumerate(seed)],
                                   "_seed_no int, username string, role string")
     missing = seeds.join(users.select("username"), "username", "left_anti")
-    added = number_rows(missing, [F.col("_seed_no").asc()], "id", start=_first_id(users, "id"))
+    added = number_rows(missing, [F.col("_seed_no").asc()], "id", start=first_free_id(users, "id"))
     return users.select("id", "username", "role", "created_at").unionByName(
         added.select("id", "username", "role", ts_lit(at).alias("created_at")))
 

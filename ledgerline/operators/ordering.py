@@ -12,7 +12,7 @@ bounds, so partition sizes must come from the very rows that were numbered.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +45,41 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], name: str = "row_no",
                  .drop("_part", "_pos", "_before"))
 
 
+def running_before(df: DataFrame, key: Sequence[str], order_by: str, sums: Mapping[str, Column] | None = None,
+                   newest: Mapping[str, Column] | None = None, partitions: int | None = None) -> DataFrame:
+    """Add aggregates over the rows of the same ``key`` that come before each row in ``order_by`` order.
+
+    ``sums`` maps names to numbers that are added up (0 before the first row), ``newest`` to values of which
+    the last one that is not NULL is kept. ``order_by`` must be unique within a key. A key may hold any share
+    of the rows: they are partitioned by ranges of key and order, each partition is aggregated by itself, and
+    only the first key of a partition takes over what earlier partitions hold of it.
+    """
+    spark, sums, newest = df.sparkSession, dict(sums or {}), dict(newest or {})
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    dated = {name: F.when(value.isNotNull(), F.struct(F.col(order_by).alias("at"), value.alias("value")))
+             for name, value in newest.items()}
+    rows = materialize(df.withColumns({f"_v_{name}": value for name, value in (sums | dated).items()})
+                       .repartitionByRange(n, *key, order_by).withColumn("_part", F.spark_partition_id()))
+
+    def over(values: str, window) -> dict[str, Column]:
+        return {f"{values}{name}": (F.sum if name in sums else F.max)(f"_v_{name}").over(window) for name in sums | dated}
+
+    earlier = Window.partitionBy("_part", *key).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("_part", *key).agg(*[(F.sum if name in sums else F.max)(f"_v_{name}").alias(f"_v_{name}")
+                                               for name in sums | dated])
+    before = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # At most one row for each partition.
+    carried = (totals.withColumns(over("_c_", before) | {"_parts_before": F.count(F.lit(1)).over(before)})
+               .where("_parts_before > 0")
+               .select(F.col("_part").alias("_to"), *[F.col(c).alias(f"_k_{c}") for c in key], *[f"_c_{name}" for name in sums | dated]))
+    same = F.col("_part") == F.col("_to")
+    for c in key:
+        same = same & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+    joined = rows.withColumns(over("_e_", earlier)).join(F.broadcast(carried), same, "left")
+    added = [(F.coalesce(f"_e_{name}", F.lit(0)) + F.coalesce(f"_c_{name}", F.lit(0))).alias(name) for name in sums]
+    return joined.select(*df.columns, *added, *[F.greatest(f"_e_{name}", f"_c_{name}")["value"].alias(name) for name in newest])
+
+
 def rank_small(df: DataFrame, order_by: Sequence[Column], name: str = "rank") -> DataFrame:
     """1-based position for a frame already cut to a handful of rows (after a top-k)."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order_by)))

@@ -1,24 +1,31 @@
 """Metric alerts over a stream of samples that may arrive late.
 
-A sample counts when it arrives at most ``lateness`` after its own time; later
-ones are dropped by an explicit filter, so the result does not depend on how
-the input is cut into micro-batches. The event-time watermark (the same
-``lateness``) closes a window only once no counted sample can still reach it,
-and the append-mode sink then writes each breaching window once.
-:func:`open_windows` gives the alerts of windows the watermark has not yet passed. Repeated samples are dropped with watermark
-state, and the checkpoint lets a restarted query neither lose nor repeat alerts.
+A sample counts when it arrives at most ``lateness`` after its own time. So a window is closed
+once something has arrived that much after its end: no sample that counts can change it then.
+Each batch stores its samples, and the alerts of the windows that it closes are appended to the
+alert table. Both are partitions of the batch, so a batch that is repeated after a stop neither
+loses nor repeats an alert.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.operators.alerts import MICROS_PER_MINUTE, breached, metric_alerts
+from ledgerline.operators.alerts import metric_alerts
+from ledgerline.session import ts_lit
+from ledgerline.sources.tables import Tables
 
 DEFAULT_LATENESS_HOURS = 7
 
+SAMPLES, ALERTS, PROGRESS = "metrics.samples", "metrics.alerts", "metrics.closed_windows"
+ALERT_SCHEMA = ("rule_name string, resource string, window_start timestamp, window_end timestamp, value double, "
+                "severity int")
+START = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 
 def counted_samples(samples: DataFrame, lateness_hours: int = DEFAULT_LATENESS_HOURS) -> DataFrame:
     """Samples that arrived at most ``lateness_hours`` after their time."""
@@ -26,64 +33,45 @@ def counted_samples(samples: DataFrame, lateness_hours: int = DEFAULT_LATENESS_H
     return samples.filter(F.col("arrived_at").cast("timestamp") <= ts + F.expr(f"INTERVAL {lateness_hours} HOURS"))
 
 
-def _rule_configs(rules: DataFrame) -> list[tuple[int, int]]:
-    """Distinct (window, slide) pairs of the rule table; each needs an aggregate of its own."""
-    return [(r[0], r[1]) for r in rules.select("window_minutes", "every_minutes").distinct().collect()]
-
-
-def streaming_alerts(samples: DataFrame, rules: DataFrame, lateness_hours: int = DEFAULT_LATENESS_HOURS) -> DataFrame:
-    """Breaching windows of a sample stream, one windowed aggregate per (window, slide) pair."""
-    clean = (counted_samples(samples, lateness_hours)
-             .filter(F.col("value").isNotNull())
-             .select("resource", "metric_name", F.col("ts").cast("timestamp").alias("ts"),
-                     F.col("value").cast("double").alias("value"))
-             .withWatermark("ts", f"{lateness_hours} hours")
-             .dropDuplicates(["resource", "metric_name", "ts", "value"]))
-    parts = []
-    for window_minutes, every_minutes in _rule_configs(rules):
-        cfg = rules.filter((F.col("window_minutes") == window_minutes) & (F.col("every_minutes") == every_minutes))
-        agg = (clean.join(cfg, "metric_name", "inner")
-               .groupBy(F.window("ts", f"{window_minutes} minutes", f"{every_minutes} minutes").alias("w"),
-                        "rule_name", "resource")
-               .agg(F.sum("value").alias("_sum"), F.count("value").alias("_n"),
-                    F.first("aggregation").alias("aggregation"), F.first("operator").alias("operator"),
-                    F.first("threshold").alias("threshold"), F.first("severity").alias("severity")))
-        value = F.when(F.col("aggregation") == "Average", F.col("_sum") / F.col("_n")).otherwise(F.col("_sum"))
-        parts.append(agg.withColumn("value", value.cast("double"))
-                        .filter((F.col("_n") > 0) & breached(F.col("value")))
-                        .select("rule_name", "resource", F.col("w.start").alias("window_start"),
-                                F.col("w.end").alias("window_end"), "value", F.col("severity").cast("int")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def start_alert_stream(spark: SparkSession, source: str, schema, rules: DataFrame, sink: str, checkpoint: str,
+def _closed_until(progress: DataFrame) -> dt.datetime:
+    """End of the last closed window, from one row per batch."""
+    micros = progress.agg(F.max(F.unix_micros("closed_until"))).first()[0]
+    return START + dt.timedelta(microseconds=micros or 0)
+
+
+def alerts_after(samples: DataFrame, rules: DataFrame, closed: dt.datetime) -> DataFrame:
+    """Alerts of windows that end after ``closed``. Only samples that such a window may hold are read."""
+    longest = rules.agg(F.max("window_minutes")).first()[0] or 0
+    recent = samples.where(F.col("ts") >= ts_lit(closed - dt.timedelta(minutes=longest)))
+    return metric_alerts(recent, rules).where(F.col("window_end") > ts_lit(closed))
+
+
+def add_samples(tables: Tables, batch: DataFrame, rules: DataFrame, run: str,
+                lateness_hours: int = DEFAULT_LATENESS_HOURS) -> None:
+    """Store a batch of samples and the alerts of all windows that it closes."""
+    before = _closed_until(tables.other_runs(PROGRESS, run, "closed_until timestamp"))
+    reach = F.max(F.col("arrived_at").cast("timestamp")) - F.expr(f"INTERVAL {lateness_hours} HOURS")
+    tables.once(SAMPLES, run, lambda: counted_samples(batch, lateness_hours))
+    now = _closed_until(tables.once(PROGRESS, run, lambda: batch.agg(reach.alias("closed_until"))))
+    tables.once(ALERTS, run, lambda: alerts_after(tables.read(SAMPLES), rules, before).where(F.col("window_end") <= ts_lit(now)))
+
+
+def start_alert_stream(spark: SparkSession, source: str, schema, rules: DataFrame, tables: Tables,
                        lateness_hours: int = DEFAULT_LATENESS_HOURS, available_now: bool = True,
                        file_pattern: str | None = None) -> StreamingQuery:
-    """Append each closed breaching window to the parquet alert table at ``sink``. Samples are
-    read from the folder ``source`` (only names matching ``file_pattern`` when given)."""
+    """Append the alerts of closed windows to the alert table. Samples are read from the folder ``source``
+    (only names matching ``file_pattern`` when given). The checkpoint lies with the tables."""
     reader = spark.readStream.schema(schema)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    stream = reader.parquet(source)
-    writer = (streaming_alerts(stream, rules, lateness_hours).writeStream.outputMode("append")
-              .format("parquet").option("path", sink).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def open_windows(samples: DataFrame, rules: DataFrame, lateness_hours: int = DEFAULT_LATENESS_HOURS) -> DataFrame:
-    """Alerts as they stand of the windows that the watermark has not passed.
-
-    Only samples that can lie in such a window are read again.
-    """
-    counted = counted_samples(samples, lateness_hours).filter(F.col("value").isNotNull())
-    newest = counted.agg(F.unix_micros(F.max(F.col("ts").cast("timestamp")))).first()[0]
-    longest = rules.agg(F.max("window_minutes")).first()[0]
-    if newest is None or longest is None:
-        return metric_alerts(counted.limit(0), rules)
-    passed = newest - lateness_hours * 60 * MICROS_PER_MINUTE
-    recent = counted.filter(F.col("ts") >= F.timestamp_micros(F.lit(passed - longest * MICROS_PER_MINUTE)))
-    return metric_alerts(recent, rules).filter(F.col("window_end") > F.timestamp_micros(F.lit(passed)))
+    writer = (reader.parquet(source).writeStream
+              .foreachBatch(lambda batch, number: add_samples(tables, batch, rules, f"batch{number:09d}", lateness_hours))
+              .option("checkpointLocation", f"{tables.root}/_samples_checkpoint"))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def open_windows(tables: Tables, rules: DataFrame) -> DataFrame:
+    """Alerts as they stand of the windows that are not closed yet."""
+    if not tables.exists(SAMPLES):
+        return tables.spark.createDataFrame([], ALERT_SCHEMA)
+    return alerts_after(tables.read(SAMPLES), rules, _closed_until(tables.read(PROGRESS, "closed_until timestamp")))

@@ -1,51 +1,34 @@
 """Continuous cleansing of raw orders with a keyed upsert sink.
 
-Each micro-batch is reduced to its newest version per order key and merged
-into the state table (newest version per key of everything read so far); the
-cleansed table is then re-derived for the changed keys only. A version older
-than the one held can never win, whenever it arrives. Both writes are
-idempotent, so replaying a batch after a restart changes nothing, and the
-checkpoint makes the source resume after the last committed batch.
+Each micro-batch is merged into the stored orders as a raw extract is. A version older than
+the stored one can never win, whenever it arrives. A batch that is replayed after a restart
+changes nothing, and the checkpoint makes the source go on after the last one that had ended.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.operators import cleanse
-from ledgerline.operators.dedupe import latest_order_versions
-from ledgerline.sources.store import TableStore
-
-STATE = "silver.orders_latest"
-CLEANSED = "silver.orders"
-
-
-def upsert_batch(store: TableStore, batch: DataFrame, customers: DataFrame) -> None:
-    incoming = latest_order_versions(batch)
-    state = store.read_optional(STATE, batch.schema)
-    keys = incoming.select(F.col("order_id").alias("_k")).distinct()
-    on = F.col("order_id").eqNullSafe(F.col("_k"))
-    merged = latest_order_versions(state.join(keys, on, "left_semi").unionByName(incoming))
-    store.write_snapshot(state.join(keys, on, "left_anti").unionByName(merged), STATE)
-    clean = store.read_optional(CLEANSED, batch.schema)
-    decided = cleanse.classify_orders(merged, customers)
-    store.write_snapshot(clean.join(keys, on, "left_anti").unionByName(cleanse.kept(decided)), CLEANSED)
+from ledgerline.plans.runs import merge_orders
+from ledgerline.session import DEFAULT_RUN_AT
+from ledgerline.sources.tables import Tables
 
 
-def start_orders_stream(spark: SparkSession, source: str, schema, customers: DataFrame, store: TableStore,
-                        checkpoint: str, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, file_pattern: str | None = None) -> StreamingQuery:
+def start_orders_stream(spark: SparkSession, source: str, schema, customers: DataFrame, tables: Tables,
+                        max_files_per_trigger: int | None = None, available_now: bool = True,
+                        file_pattern: str | None = None, at: dt.datetime = DEFAULT_RUN_AT) -> StreamingQuery:
     """Read raw order files from the folder ``source`` (only names matching ``file_pattern``
-    when given) as a stream and keep the cleansed table current."""
+    when given) as a stream and keep the stored orders current. The checkpoint lies with the tables."""
     reader = spark.readStream.schema(schema)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(source)
-    writer = (stream.writeStream.foreachBatch(lambda df, _batch_id: upsert_batch(store, df, customers))
-              .option("checkpointLocation", checkpoint))
+    writer = (stream.writeStream.foreachBatch(lambda batch, number: merge_orders(tables, batch, customers, at, f"batch{number:09d}"))
+              .option("checkpointLocation", f"{tables.root}/_orders_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

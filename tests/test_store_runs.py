@@ -1,92 +1,103 @@
-"""Store round trips, reruns without double history, the nightly run and the incremental merge."""
+"""Stored tables, reruns without double history, the nightly run and the incremental merge."""
 
 import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from frames import SAMPLE_CUSTOMERS, SAMPLE_ORDERS, T0, T1, customers, orders
 from ledgerline.operators import cleanse
 from ledgerline.plans import runs
+from ledgerline.session import materialize
 from ledgerline.sources.files import source_extract
 from ledgerline.sources.jdbc import with_retries
-from ledgerline.sources.store import StoreLockedError, TableStore
+from ledgerline.sources.tables import RunInProgressError, Tables
 
 AT = dt.datetime(2024, 6, 3, tzinfo=dt.timezone.utc)
 
 
-def test_snapshot_versions_and_rebuild_from_itself(spark, scratch):
-    store = TableStore(spark, scratch)
-    store.write_snapshot(spark.range(3), "gold.t")
-    store.write_snapshot(store.read("gold.t").filter("id > 0"), "gold.t")
-    assert sorted(r.id for r in store.read("gold.t").collect()) == [1, 2]
-    assert not store.exists("gold.missing")
-    assert store.read_optional("gold.missing", "id long").count() == 0
-    with pytest.raises(FileNotFoundError):
-        store.read("gold.missing")
+def test_replaced_and_missing_tables(spark, scratch):
+    tables = Tables(spark, scratch)
+    tables.replace(spark.range(3), "gold.t")
+    tables.replace(materialize(tables.read("gold.t").filter("id > 0").selectExpr("id", "'new' AS note")), "gold.t")
+    assert sorted(map(tuple, tables.read("gold.t").collect())) == [(1, "new"), (2, "new")]
+    assert not tables.exists("gold.missing")
+    assert tables.read("gold.missing", "id long").count() == 0
+    with pytest.raises(AnalysisException):
+        tables.read("gold.missing")
+    tables.ensure("gold.t", "other int")
+    tables.ensure("gold.empty", "n int")
+    assert tables.read("gold.t").count() == 2 and tables.read("gold.empty").columns == ["n"]
 
 
 def test_history_rerun_replaces_its_rows_and_accepts_new_columns(spark, scratch):
-    store = TableStore(spark, scratch)
-    store.append_history(spark.createDataFrame([(1, "a")], "n int, s string"), "gold.h", "r1")
-    store.append_history(spark.createDataFrame([(2, "b")], "n int, s string"), "gold.h", "r2")
-    store.append_history(spark.createDataFrame([(3, "c")], "n int, s string"), "gold.h", "r2")
-    assert sorted(r.n for r in store.read("gold.h").collect()) == [1, 3]
-    with pytest.raises(ValueError):
-        store.append_history(spark.createDataFrame([("x", 4, 1)], "s string, n int, extra int"), "gold.h", "r3")
-    store.append_history(spark.createDataFrame([("x", 4, 1)], "s string, n int, extra int"), "gold.h", "r3",
-                         evolve=True)
-    rows = {r.n: r.extra for r in store.read("gold.h").collect()}
-    assert rows == {1: None, 3: None, 4: 1}
-
-
-def test_lock_allows_one_writer(spark, scratch):
-    store = TableStore(spark, scratch)
-    with store.lock("a"):
-        with pytest.raises(StoreLockedError):
-            with store.lock("b"):
-                pass
-    with store.lock("c"):
-        pass
-
-
-def test_a_killed_run_goes_on_and_others_take_over_only_on_purpose(spark, scratch):
-    store = TableStore(spark, scratch)
-    (Path(scratch) / "_LOCK").write_text("night-1")  # as a killed run leaves it
-    with pytest.raises(StoreLockedError):
-        with store.lock("night-2"):
+    tables = Tables(spark, scratch)
+    tables.write_run(spark.createDataFrame([(1, "a")], "n int, s string"), "gold.h", "r1")
+    tables.write_run(spark.createDataFrame([(2, "b")], "n int, s string"), "gold.h", "r2")
+    tables.write_run(spark.createDataFrame([(3, "c")], "n int, s string"), "gold.h", "r2")
+    assert sorted(r.n for r in tables.read("gold.h").collect()) == [1, 3]
+    for wrong in ("s string, n int, extra int", "s string, n string"):
+        with pytest.raises(ValueError):
+            tables.write_run(spark.createDataFrame([], wrong), "gold.h", "r3", new_columns="extra" not in wrong)
+    tables.write_run(spark.createDataFrame([("x", 4, 1)], "s string, n int, extra int"), "gold.h", "r3", new_columns=True)
+    assert {r.n: r.extra for r in tables.read("gold.h").collect()} == {1: None, 3: None, 4: 1}
+    tables.write_run(spark.createDataFrame([], "n int, s string"), "gold.h", "r1")
+    assert sorted(r.n for r in tables.read("gold.h").collect()) == [3, 4]
+    assert [r.n for r in tables.other_runs("gold.h", "r2", "n int").collect()] == [4]
+
+
+def test_one_run_at_a_time(spark, scratch):
+    tables = Tables(spark, scratch)
+    with tables.single_run("night-1"):
+        for other in ("night-1", "night-2"):
+            with pytest.raises(RunInProgressError):
+                with tables.single_run(other):
+                    pass
+    (Path(scratch) / "_RUNNING").write_text("")  # as a killed run leaves it
+    with pytest.raises(RunInProgressError):
+        with tables.single_run("night-1"):
             pass
-    with store.lock("night-1"):
+    with tables.single_run("night-1", take_over=True):
         pass
-    (Path(scratch) / "_LOCK").write_text("night-1")
-    with store.lock("night-2", take_over=True):
+    with tables.single_run("night-2"):
         pass
 
 
-def test_rerun_without_rows_and_empty_history(spark, scratch):
-    store = TableStore(spark, scratch)
-    rows = spark.createDataFrame([(1, "a")], "n int, s string")
-    store.append_history(rows, "gold.h", "r1")
-    store.append_history(rows.where("n > 1"), "gold.h", "r1")
-    assert store.read("gold.h").count() == 0
-    store.ensure_table("gold.empty", "n int", history=True)
-    assert store.exists("gold.empty") and store.read("gold.empty").columns == ["n"]
+def files(tables, name):
+    return {str(f): f.stat().st_mtime_ns for f in Path(tables.path(name)).rglob("part-*")}
+
+
+def test_upsert_rewrites_only_changed_ranges(spark, scratch):
+    tables = Tables(spark, scratch, keys_per_range=10)
+    rows = lambda *pairs: spark.createDataFrame(pairs, "id long, v string")
+    tables.upsert(rows(*[(i, "old") for i in range(40)], (None, "old")), "silver.t", "id", "1")
+    before = files(tables, "silver.t")
+    for run in ("2", "2"):
+        tables.upsert(rows((12, "new"), (55, "new"), (None, "new")), "silver.t", "id", run)
+    tables.upsert(rows((12, "never")), "silver.t", "id", "1")  # this run had ended
+    after = files(tables, "silver.t")
+    kept = {f for f in before if "_range=1/" not in f and "HIVE_DEFAULT" not in f}
+    assert len(kept) >= 3 and all(after[f] == before[f] for f in kept)
+    assert not (before.keys() - kept) & after.keys()
+    assert {r.id: r.v for r in tables.read("silver.t").collect()} == {
+        i: "new" if i in (12, 55, None) else "old" for i in [*range(40), 55, None]}
 
 
 def test_clean_rerun_of_a_failed_night_leaves_no_incident(spark, scratch, monkeypatch):
-    store = TableStore(spark, scratch)
+    tables = Tables(spark, scratch)
     source = source_extract(customers(spark, SAMPLE_CUSTOMERS)), source_extract(orders(spark, SAMPLE_ORDERS))
     report = runs.q.data_quality_report
     fails = lambda c, o, at: report(c, o, at).withColumn("status", F.lit("FAIL")).withColumn("failed_records", F.lit(3).cast("long"))
     monkeypatch.setattr(runs.q, "data_quality_report", fails)
     with pytest.raises(Exception, match="(?i)quality|critical"):
-        runs.run_pipeline(store, *source, AT, "c1")
-    assert store.read(runs.INCIDENTS).count() > 0
+        runs.run_pipeline(tables, *source, AT, "c1")
+    assert tables.read(runs.INCIDENTS).count() > 0
     monkeypatch.undo()
-    summary = runs.run_pipeline(store, *source, AT, "c1").first()
+    summary = runs.run_pipeline(tables, *source, AT, "c1").first()
     assert (summary.incidents_raised, summary.status) == (0, "HEALTHY")
-    assert store.read(runs.INCIDENTS).count() == 0
+    assert tables.read(runs.INCIDENTS).count() == 0
 
 
 def test_retries_wait_between_attempts():
@@ -105,19 +116,19 @@ def test_retries_wait_between_attempts():
 
 
 def test_nightly_run_twice_keeps_one_history(spark, scratch):
-    store = TableStore(spark, scratch)
+    tables = Tables(spark, scratch)
     src_c = source_extract(customers(spark, SAMPLE_CUSTOMERS))
     src_o = source_extract(orders(spark, SAMPLE_ORDERS))
-    s = runs.run_pipeline(store, src_c, src_o, AT, "c1").first()
+    s = runs.run_pipeline(tables, src_c, src_o, AT, "c1").first()
     assert (s.risk_level, s.risk_score, s.dq_pass_rate, s.incidents_raised, s.status) == ("LOW", 0, 100.0, 0, "HEALTHY")
-    counts = {r.table_name: r.row_count for r in store.read(runs.AUDIT_LOG).collect()}
+    counts = {r.table_name: r.row_count for r in tables.read(runs.AUDIT_LOG).collect()}
     assert [counts[t] for t in runs.mon.AUDITED_TABLES] == [7, 8, 5, 2, 8, 0, 5, 5, 8]
-    runs.run_pipeline(store, src_c, src_o, AT, "c1")
-    assert store.read(runs.AUDIT_LOG).count() == 9
+    runs.run_pipeline(tables, src_c, src_o, AT, "c1")
+    assert tables.read(runs.AUDIT_LOG).count() == 9
     later = AT + dt.timedelta(days=1)
-    runs.run_pipeline(store, src_c, src_o, later, "c1")
-    assert store.read(runs.AUDIT_LOG).count() == 18
-    assert store.read(runs.PREDICTIONS).count() == 2
+    runs.run_pipeline(tables, src_c, src_o, later, "c1")
+    assert tables.read(runs.AUDIT_LOG).count() == 18
+    assert tables.read(runs.PREDICTIONS).count() == 2
 
 
 def test_incremental_merge_equals_full_rebuild_and_resumes(spark, scratch):
@@ -127,11 +138,24 @@ def test_incremental_merge_equals_full_rebuild_and_resumes(spark, scratch):
     second = orders(spark, [(1, 1, "A", 0, "10", "2024-01-01"), (2, 1, "B", 1, "4", "2024-01-01"),
                             (None, 1, "N", 1, "1", None)], T1)
     raw = first.unionByName(second)
-    store = TableStore(spark, scratch)
-    runs.merge_order_extracts(store, first, cust, AT, extracts_per_merge=1)
-    out = runs.merge_order_extracts(store, raw, cust, AT, extracts_per_merge=1)
+    tables = Tables(spark, scratch)
+    runs.merge_order_extracts(tables, first, cust, AT, extracts_per_merge=1)
+    out = runs.merge_order_extracts(tables, raw, cust, AT, extracts_per_merge=1)
     want = cleanse.silver_orders(raw, cust)
     assert sorted(out.collect(), key=repr) == sorted(want.collect(), key=repr)
-    q = {r.order_id: r._quarantine_reason for r in store.read(runs.ORDERS_QUARANTINE).collect()}
+    q = {r.order_id: r._quarantine_reason for r in runs.stored_quarantine(tables).collect()}
     assert q == {1: "quantity_not_positive", 3: "customer_id_not_found"}
-    assert store.read(runs.EXTRACT_LEDGER).count() == 2
+    assert tables.read(runs.EXTRACT_LEDGER).count() == 2
+
+
+def test_jobs_go_on_in_their_folder_without_repeating_work(spark, small_dir, scratch):
+    later = lambda days: dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=days)
+    for at, n_runs in ((later(0), 1), (later(0), 1), (later(1), 2)):
+        runs.retail_daily_run(spark, small_dir, at=at, state_dir=f"{scratch}/nightly")
+        stored = Tables(spark, f"{scratch}/nightly").read(runs.AUDIT_LOG)
+        assert stored.where(F.col("audit_ts") >= later(0)).count() == 9 * n_runs
+    first = runs.silver_orders_incremental(spark, small_dir, extracts_per_merge=400, state_dir=f"{scratch}/orders")
+    tables = Tables(spark, f"{scratch}/orders")
+    before, rows = files(tables, runs.CLASSIFIED_ORDERS), sorted(first.collect(), key=repr)
+    again = runs.silver_orders_incremental(spark, small_dir, state_dir=f"{scratch}/orders")
+    assert sorted(again.collect(), key=repr) == rows and files(tables, runs.CLASSIFIED_ORDERS) == before
