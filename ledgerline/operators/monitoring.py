@@ -142,8 +142,13 @@ def _anomaly_items(anomalies: DataFrame, by: str) -> DataFrame:
 def health_prediction(audit: DataFrame, report: DataFrame, at: dt.datetime, threshold: float = 2.0,
                       by: str = "catalog") -> DataFrame:
     """Risk score, level and recommendation per catalog from anomalies and failed checks."""
-    rates = dq_pass_rate(report, audit, by)
-    items = _anomaly_items(row_count_anomalies(audit, threshold, [by]), by)
+    scored = health_scores(dq_pass_rate(report, audit, by), row_count_anomalies(audit, threshold, [by]), by)
+    return scored.select(by, ts_lit(at).alias("predicted_at"), *[c for c in scored.columns if c != by])
+
+
+def health_scores(rates: DataFrame, anomalies: DataFrame, by: str) -> DataFrame:
+    """The same for each row of ``rates`` (``dq_pass_rate, dq_fail_count``), given the counts of its tables."""
+    items = _anomaly_items(anomalies, by)
     scored = (rates.join(items, by, "left")
               .withColumn("anomaly_count", F.coalesce(F.col("anomaly_count"), F.lit(0)).cast("int"))
               .withColumn("risk_score", risk_score(F.col("anomaly_count"), F.col("dq_fail_count")))
@@ -154,7 +159,7 @@ def health_prediction(audit: DataFrame, report: DataFrame, at: dt.datetime, thre
         F.when(a > 0, F.concat(F.lit("Anomalies: "), F.col("_items"), F.lit(". "))).otherwise(F.lit("")),
         F.when(f > 0, F.format_string("%d DQ check(s) failing.", f)).otherwise(F.lit("")))
     recommendation = F.when(F.col("risk_level") == "LOW", F.lit(LOW_RECOMMENDATION)).otherwise(body)
-    return scored.select(by, ts_lit(at).alias("predicted_at"), "risk_score", "risk_level", "dq_pass_rate",
+    return scored.select(by, "risk_score", "risk_level", "dq_pass_rate",
                          "anomaly_count", "dq_fail_count", recommendation.alias("recommendation"))
 
 

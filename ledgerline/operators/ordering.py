@@ -58,12 +58,16 @@ def running_before(df: DataFrame, key: Sequence[str], order_by: str, sums: Mappi
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     dated = {name: F.when(value.isNotNull(), F.struct(F.col(order_by).alias("at"), value.alias("value")))
              for name, value in newest.items()}
-    rows = materialize(df.withColumns({f"_v_{name}": value for name, value in (sums | dated).items()})
-                       .repartitionByRange(n, *key, order_by).withColumn("_part", F.spark_partition_id()))
+    valued = df.withColumns({f"_v_{name}": value for name, value in (sums | dated).items()})
 
     def over(values: str, window) -> dict[str, Column]:
         return {f"{values}{name}": (F.sum if name in sums else F.max)(f"_v_{name}").over(window) for name in sums | dated}
 
+    if n == 1:
+        alone = valued.withColumns(over("_e_", Window.partitionBy(*key).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)))
+        return alone.select(*df.columns, *[F.coalesce(f"_e_{name}", F.lit(0)).alias(name) for name in sums],
+                            *[F.col(f"_e_{name}")["value"].alias(name) for name in newest])
+    rows = materialize(valued.repartitionByRange(n, *key, order_by).withColumn("_part", F.spark_partition_id()))
     earlier = Window.partitionBy("_part", *key).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy("_part", *key).agg(*[(F.sum if name in sums else F.max)(f"_v_{name}").alias(f"_v_{name}")
                                                for name in sums | dated])

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.cleanse import UNKNOWN_CITY
+from ledgerline.operators.cleanse import REASON, UNKNOWN_CITY
 from ledgerline.operators.ordering import number_rows, top_k
 
 MONEY = "decimal(22,2)"
@@ -169,3 +169,17 @@ def page(df: DataFrame, order_by: Sequence[Column], skip: int = 0, limit: int =
 def recent_activity(log: DataFrame, limit: int = 200) -> DataFrame:
     """The ``limit`` entries with the greatest ids, newest first."""
     return log.orderBy(F.col("id").desc()).limit(limit)
+
+
+def revenue_reconciliation(classified: DataFrame) -> DataFrame:
+    """Per order date, what lies between the revenue of the source and that of the marts.
+
+    ``classified`` are the newest versions of all orders with the reason why cleansing rejected them.
+    """
+    has_id, reason = F.col("order_id").isNotNull(), F.col(REASON)
+    parts = {
+        "source_revenue": has_id, "bad_amount": has_id & (reason == "amount_not_positive"),
+        "bad_quantity": has_id & (reason == "quantity_not_positive"), "no_customer": has_id & (reason == "customer_id_not_found"),
+        "without_id": ~has_id & reason.isNull(), "mart_revenue": reason.isNull()}
+    return classified.groupBy("order_date").agg(*[
+        F.coalesce(F.sum(F.when(part, F.col("amount"))), F.lit(0)).cast(MONEY).alias(name) for name, part in parts.items()])

@@ -114,3 +114,8 @@ def governed_customers(spark: SparkSession, data_dir: str, groups: tuple[str, ..
 def governed_customer_sales(spark: SparkSession, data_dir: str, groups: tuple[str, ...] = ("analysts",)) -> DataFrame:
     """The customer sales mart as a reader in ``groups`` may see it: with the customers' city row filter."""
     return governed_view(gold_customer_sales(spark, data_dir), groups, {"row_filter": CUSTOMER_POLICY["row_filter"]})
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the API dashboard, which reads the source, and the revenue marts differ, per order date."""
+    return reports.revenue_reconciliation(RetailFrames(spark, data_dir).orders_classified)

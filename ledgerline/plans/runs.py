@@ -11,6 +11,7 @@ from ledgerline.operators import cleanse, marts
 from ledgerline.operators import monitoring as mon
 from ledgerline.operators import quality as q
 from ledgerline.operators.dedupe import latest_order_versions
+from ledgerline.operators.history import extract_day
 from ledgerline.operators.ingest import DEFAULT_SOURCE_SYSTEM, ingest_raw
 from ledgerline.plans.frames import RetailFrames
 from ledgerline.session import DEFAULT_RUN_AT, ts_lit, work_dir
@@ -138,11 +139,6 @@ EXTRACT_LEDGER = "silver.order_extracts"
 DEFAULT_EXTRACTS_PER_MERGE = 64
 
 
-def extract_day(ts: str = "_ingested_at"):
-    """Calendar day (UTC) of the extract time, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
-
-
 def merge_orders(tables: Tables, new: DataFrame, customers: DataFrame, at: dt.datetime, run: str) -> None:
     """Merge raw order rows into the stored cleansed and rejected orders.
 

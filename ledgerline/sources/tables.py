@@ -114,22 +114,25 @@ class Tables:
         staged, applied = f"staging.{name}", f"applied.{name}"
         if self.has_run(applied, run):
             return
-        if not self.has_run(staged, run):
-            merged = changes.withColumn(RANGE, self.key_range(key))
-            if self.exists(name):
-                table = self.spark.read.parquet(self.path(name))
-                touched = merged.select(F.col(RANGE).alias("_touched")).distinct()
-                changed = merged.select(F.col(key).alias("_changed"))
-                kept = (table.join(touched, F.col(RANGE).eqNullSafe(F.col("_touched")), "left_semi")
-                        .join(changed, F.col(key).eqNullSafe(F.col("_changed")), "left_anti"))
-                merged = kept.unionByName(merged)
-            else:  # so that the table has its columns even without rows
-                changes.limit(0).write.parquet(f"{self.path(name)}/{RANGE}=0")
-            merged.write.mode("overwrite").parquet(f"{self.path(staged)}/{RUN}={run}")
-        (self.run_rows(staged, run).repartition(RANGE, F.pmod(F.hash(key), F.lit(8))).write.mode("overwrite")
+        rows = changes.withColumn(RANGE, self.key_range(key))
+        if not self.exists(name):  # so that the table has its columns even without rows
+            changes.limit(0).write.parquet(f"{self.path(name)}/{RANGE}=0")
+        else:
+            if not self.has_run(staged, run):
+                self._merged(rows, name, key).write.mode("overwrite").parquet(f"{self.path(staged)}/{RUN}={run}")
+            rows = self.run_rows(staged, run)
+        (rows.repartition(RANGE, F.pmod(F.hash(key), F.lit(8))).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(RANGE).parquet(self.path(name)))
         self.write_run(self.spark.range(1), applied, run)
 
+    def _merged(self, changes: DataFrame, name: str, key: str) -> DataFrame:
+        """All rows of the ranges that ``changes`` touch, as they are to be."""
+        touched = changes.select(F.col(RANGE).alias("_touched")).distinct()
+        changed = changes.select(F.col(key).alias("_changed"))
+        return (self.spark.read.parquet(self.path(name))
+                .join(touched, F.col(RANGE).eqNullSafe(F.col("_touched")), "left_semi")
+                .join(changed, F.col(key).eqNullSafe(F.col("_changed")), "left_anti").unionByName(changes))
+
     # --- one run at a time ------------------------------------------------------
     @contextlib.contextmanager
     def single_run(self, run: str, take_over: bool = False) -> Iterator[None]:

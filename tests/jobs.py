@@ -1,8 +1,8 @@
 """Name -> job lookup over the plan modules, for tests."""
 
-from ledgerline.plans import alerts, api, cleansing, governance, monitoring, reporting, runs, streams
+from ledgerline.plans import alerts, api, cleansing, governance, history, monitoring, reporting, runs, streams
 
-MODULES = (cleansing, reporting, governance, monitoring, api, alerts, runs, streams)
+MODULES = (cleansing, reporting, governance, monitoring, api, alerts, runs, streams, history)
 
 
 def job(name):
