@@ -56,6 +56,13 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 def customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Source customers paired with their source orders; customers without orders drop out."""
-    return (orders.select("order_id", "customer_id", "amount", "quantity", "order_date")
-                  .join(customers.select("customer_id", "name", "city"), "customer_id", "inner")
-                  .select("order_id", "customer_id", "name", "city", "amount", "quantity", "order_date"))
+    return (join_spread(orders.select("order_id", "customer_id", "amount", "quantity", "order_date"),
+                        customers.select("customer_id", "name", "city"), "customer_id", "order_id")
+            .select("order_id", "customer_id", "name", "city", "amount", "quantity", "order_date"))
+
+
+def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders with the name and city of their customer; unmatched ones keep NULLs."""
+    return (join_spread(orders.select("order_id", "customer_id", "amount", "order_date"),
+                        customers.select("customer_id", "name", "city"), "customer_id", "order_id", "left")
+            .select("order_id", "customer_id", "amount", "order_date", "name", "city"))

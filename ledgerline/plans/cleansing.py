@@ -71,9 +71,7 @@ def order_reference_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed orders with their cleansed customer's name and city."""
     f = RetailFrames(spark, data_dir)
-    orders = f.silver_orders.select("order_id", "customer_id", "amount", "order_date")
-    return joins.enrich_with_customers(orders, f.silver_customers, ("name", "city")).select(
-        "order_id", "customer_id", "amount", "order_date", "name", "city")
+    return joins.orders_with_customers(f.silver_orders, f.silver_customers)
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import cleanse, marts
 from ledgerline.operators.dedupe import latest_customer_versions, latest_order_versions, source_rows
-from ledgerline.session import DEFAULT_RUN_AT
+from ledgerline.session import DEFAULT_RUN_AT, materialize
 from ledgerline.sources.files import load_table
 
 
 class RetailFrames:
-    """Lazy raw, cleansed and mart frames over one input folder and run time."""
+    """Lazy raw, cleansed and mart frames over one input folder and run time.
 
-    def __init__(self, spark: SparkSession, data_dir: str, at: dt.datetime = DEFAULT_RUN_AT):
+    With ``stored``, newest versions and their classification are written once, for jobs that read them
+    several times.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, at: dt.datetime = DEFAULT_RUN_AT, stored: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.at = at
+        self._shared = materialize if stored else lambda rows: rows
 
     def table(self, name: str) -> DataFrame:
         return load_table(self.spark, self.data_dir, name)
@@ -34,11 +39,11 @@ class RetailFrames:
 
     @cached_property
     def latest_customers(self) -> DataFrame:
-        return latest_customer_versions(self.customers_raw)
+        return self._shared(latest_customer_versions(self.customers_raw))
 
     @cached_property
     def latest_orders(self) -> DataFrame:
-        return latest_order_versions(self.orders_raw)
+        return self._shared(latest_order_versions(self.orders_raw))
 
     @cached_property
     def source_customers(self) -> DataFrame:
@@ -50,7 +55,7 @@ class RetailFrames:
 
     @cached_property
     def customers_classified(self) -> DataFrame:
-        return cleanse.classify_customers(self.customers_raw)
+        return self._shared(cleanse.classify_customers(self.customers_raw))
 
     @cached_property
     def silver_customers(self) -> DataFrame:
@@ -62,7 +67,7 @@ class RetailFrames:
 
     @cached_property
     def orders_classified(self) -> DataFrame:
-        return cleanse.classify_orders(self.orders_raw, self.silver_customers)
+        return self._shared(cleanse.classify_orders(self.orders_raw, self.silver_customers))
 
     @cached_property
     def silver_orders(self) -> DataFrame:

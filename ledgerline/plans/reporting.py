@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import reports
+from ledgerline.operators.dedupe import latest_customer_versions, latest_order_versions
 from ledgerline.operators.governance import CUSTOMER_POLICY, governed_view
 from ledgerline.plans.frames import RetailFrames
 from ledgerline.session import DEFAULT_RUN_AT
@@ -85,21 +87,27 @@ def source_top_customers(spark: SparkSession, data_dir: str, n: int = 5) -> Data
 
 
 def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = RetailFrames(spark, data_dir)
+    f = RetailFrames(spark, data_dir, stored=True)
     return reports.dashboard_metrics(f.source_customers, f.source_orders)
 
 
+def _page(raw: DataFrame, key: str, newest: Callable[[DataFrame], DataFrame], skip: int, limit: int) -> DataFrame:
+    """The newest versions of one page of ids. Only versions of these are compared."""
+    order = [F.col(key).asc()]
+    ids = reports.page(raw.select(key).where(F.col(key).isNotNull()).distinct(), order, skip, limit)
+    return reports.page(newest(raw.join(F.broadcast(ids), key, "left_semi")), order, 0, limit)
+
+
 def customer_page(spark: SparkSession, data_dir: str, skip: int = 0, limit: int = 100) -> DataFrame:
-    f = RetailFrames(spark, data_dir)
-    rows = f.source_customers.select("customer_id", "name", "email", "phone", "city", "created_at")
-    return reports.page(rows, [F.col("customer_id").asc()], skip, limit)
+    raw = RetailFrames(spark, data_dir).customers_raw
+    return _page(raw, "customer_id", latest_customer_versions, skip, limit).select(
+        "customer_id", "name", "email", "phone", "city", "created_at")
 
 
 def order_page(spark: SparkSession, data_dir: str, skip: int = 100, limit: int = 100) -> DataFrame:
-    f = RetailFrames(spark, data_dir)
-    rows = f.source_orders.select("order_id", "customer_id", "product_name", "quantity", "amount",
-                                  "order_date", "created_at")
-    return reports.page(rows, [F.col("order_id").asc()], skip, limit)
+    raw = RetailFrames(spark, data_dir).orders_raw
+    return _page(raw, "order_id", latest_order_versions, skip, limit).select(
+        "order_id", "customer_id", "product_name", "quantity", "amount", "order_date", "created_at")
 
 
 def recent_activity(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:

@@ -39,7 +39,8 @@ def counted_by_a_run(c, o, at):
     kept = cleanse.kept(classified)
     tables = [c, o, good, cleanse.quarantine_customers(c, at), kept, cleanse.rejected(classified, at),
               marts.customer_sales(kept, good, at), marts.city_revenue(kept, good, at), marts.daily_revenue(kept, at)]
-    return dict(zip(runs.mon.AUDITED_TABLES, (t.count() for t in tables)))
+    counted = runs.mon.audit_row_counts(list(zip(runs.mon.AUDITED_TABLES, tables)), None, at)
+    return {r.table_name: r.row_count for r in counted.collect()}
 
 
 def test_nightly_counts_equal_a_run_on_each_night(spark, scratch):
