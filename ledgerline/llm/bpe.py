@@ -11,12 +11,14 @@ from __future__ import annotations
 import base64
 import functools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import xxhash
@@ -72,20 +74,40 @@ def _whole_pieces(ranks: SharedRanks) -> tiktoken.Encoding:
     return tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks.table.value, special_tokens={})
 
 
-def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id, n_tokens, ids`` for every row of ``documents``.
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each chunk in a batch as one compressed value, so that texts are shuffled small."""
+    for batch in batches:
+        table = pa.table(batch)
+        for chunk in pc.unique(table["chunk"]).to_pylist():
+            sink, part = pa.BufferOutputStream(), table.filter(pc.equal(table["chunk"], chunk)).select(["doc_id", "text"])
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_table(part)
+            yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                             names=["chunk", "texts"])
+
+
+def unpack_texts(packed: pd.Series) -> Iterator[tuple[int | None, str]]:
+    """``doc_id, text`` of all documents in packed values; NULL texts are empty."""
+    for data in packed:
+        for batch in pa.ipc.open_stream(data):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                yield doc_id, text.as_py() or ""
+
+
+def encode_documents(documents: DataFrame, ranks_path: str, decoded: bool = False) -> DataFrame:
+    """``doc_id, n_tokens, ids`` for every row of ``documents``, and with ``decoded`` the bytes that the ids stand for.
 
     ``ids`` holds the token ids as little-endian unsigned 32-bit integers. NULL and empty
     texts have no tokens. Texts are encoded whole, each match of ``PRE_TOKEN`` by itself,
     and special tokens are ordinary text.
     """
     ranks = SharedRanks(ranks_path, documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path)))
-    dealt, n_buckets = chunk_documents(documents.select("doc_id", "text"))
+    dealt, n_buckets = chunk_documents(documents.select(F.col("doc_id").cast("long"), "text"))
 
     def distinct(texts: pd.DataFrame) -> pd.DataFrame:
         find, words = regex.compile(PRE_TOKEN).findall, set()
-        for text in texts["text"]:
-            words.update(find(text or ""))
+        for _, text in unpack_texts(texts["texts"]):
+            words.update(find(text))
         buckets: dict[int, list[bytes]] = {}
         for word in sorted(word.encode() for word in words):
             buckets.setdefault(xxhash.xxh3_64_intdigest(word) % n_buckets, []).append(word)
@@ -106,13 +128,27 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
         find, ids_of = regex.compile(PRE_TOKEN).findall, {}
         for words, ids in zip(answers["words"], answers["ids"]):
             ids_of.update(zip((word.decode() for word in unpack_items(words)), unpack_items(ids)))
-        ids = [b"".join(map(ids_of.__getitem__, find(text or ""))) for text in texts["text"]]
-        return pd.DataFrame({"doc_id": texts["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "ids": ids})
-
-    by_chunk = dealt.groupBy("chunk")
+        rows, token = [], _token_bytes(ranks).__getitem__ if decoded else None
+        for doc_id, text in unpack_texts(texts["texts"]):
+            ids = b"".join(map(ids_of.__getitem__, find(text)))
+            rows.append((doc_id, len(ids) // 4, ids, *([join_tokens(ids, token)] if decoded else [])))
+        return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+
+    columns = ["doc_id", "n_tokens", "ids", *(["decoded"] if decoded else [])]
+    by_chunk = dealt.mapInArrow(pack_texts, "chunk int, texts binary").groupBy("chunk")
     encoded = by_chunk.applyInPandas(distinct, WORDS).groupBy("bucket").applyInPandas(encode, ENCODED)
     return by_chunk.cogroup(encoded.groupBy("chunk")).applyInPandas(
-        assemble, "doc_id long, n_tokens long, ids binary")
+        assemble, "doc_id long, n_tokens long, ids binary" + ", decoded binary" * decoded)
+
+
+@functools.lru_cache(maxsize=2)
+def _token_bytes(ranks: SharedRanks) -> dict[int, bytes]:
+    """The bytes of each id; built once in each worker process."""
+    return {rank: token for token, rank in ranks.table.value.items()}
+
+
+def join_tokens(ids: bytes, token: Callable[[int], bytes]) -> bytes:
+    return b"".join(map(token, np.frombuffer(ids, np.uint32).tolist()))
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -123,6 +159,6 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         token = table.value.__getitem__
         for batch in batches:
-            yield pd.Series([b"".join(map(token, np.frombuffer(ids, np.uint32).tolist())) for ids in batch])
+            yield pd.Series([join_tokens(ids, token) for ids in batch])
 
     return encoded.withColumn("decoded", F.pandas_udf(decode, "binary")("ids"))

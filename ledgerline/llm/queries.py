@@ -62,9 +62,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents encoded with a byte-level BPE vocabulary and decoded again, as digests."""
-    ranks = bpe.vocabulary_file()
-    encoded = bpe.encode_documents(load_table(spark, data_dir, "documents"), ranks)
-    return bpe.decode_ids(encoded, ranks).select(
+    encoded = bpe.encode_documents(load_table(spark, data_dir, "documents"), bpe.vocabulary_file(), decoded=True)
+    return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
