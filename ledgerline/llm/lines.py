@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.chunks import word_hashes
+from ledgerline.llm.columns import put_back, set_aside
 from ledgerline.operators.joins import join_spread
 from ledgerline.session import materialize
 
@@ -128,10 +129,10 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     removed = (join_spread(lines.drop("halves"), repeated, "whole", "doc_id", "left")
                .groupBy(F.struct("doc_id").alias("_id"), "text_key")
                .agg(F.countDistinct("line_no").alias("n_lines"), F.collect_set(F.when(goes, F.col("line_no"))).alias("gone")))
-    joined = documents.withColumns({"_id": F.struct("doc_id"), "text_key": F.xxhash64("text")}).join(
+    joined = set_aside(documents, "doc_id", "text").withColumns({"_id": F.struct("doc_id"), "text_key": F.xxhash64("text")}).join(
         removed, ["_id", "text_key"], "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
     counts = F.struct(F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
                       F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))
-    return joined.withColumn("text", F.when(F.size("gone") > 0, left).otherwise(F.col("text"))).select(
-        *documents.columns, counts.alias("lines"))
+    cleaned = joined.withColumns({"text": F.when(F.size("gone") > 0, left).otherwise(F.col("text")), "lines": counts})
+    return put_back(cleaned, documents, "doc_id", "text", added=("lines",))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.chunks import window_hashes, word_hashes
+from ledgerline.llm.columns import put_back, set_aside
 from ledgerline.llm.links import linked_groups
 from ledgerline.operators.joins import join_spread
 from ledgerline.session import materialize
@@ -288,5 +289,6 @@ def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -
     order = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "text_key")
     kept = (_grouped(documents, similarity).groupBy("group").agg(F.min(order).alias("first"))
             .select(F.struct("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")))
-    marked = documents.withColumns({"_id": F.struct("doc_id"), "_key": F.xxhash64("text")})
-    return marked.join(kept, ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"]).drop("_id", "_key")
+    marked = set_aside(documents, "doc_id", "text").withColumns({"_id": F.struct("doc_id"), "_key": F.xxhash64("text")})
+    one = marked.join(kept, ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"])
+    return put_back(one, documents, "doc_id", "text")

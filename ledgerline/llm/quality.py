@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.columns import put_back, set_aside
+
 # Function words that fluent text of a language is full of.
 COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
@@ -99,6 +101,11 @@ def histograms(texts: pd.Series, languages: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["language", "other_script", "chars", "common"])
 
 
+def measures(texts: pd.Series, languages: pd.Series) -> pd.DataFrame:
+    """Histograms and rule counts together, so that a task needs one Python worker only."""
+    return pd.concat([histograms(texts, languages), rule_counts(texts)], axis=1)
+
+
 def jensen_shannon(counts: Column, reference: Column) -> Column:
     """Distance of two histograms with as many entries, neither of them all zero; 0 to 1."""
     total = lambda h: F.aggregate(h, F.lit(0.0), lambda a, x: a + x)
@@ -130,18 +137,18 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     """
     documents = documents.drop("quality")
     references = F.broadcast(language_references(documents))  # a row for each language
-    counted = documents.withColumns({"_h": F.pandas_udf(histograms, HISTOGRAMS)("text", "lang"),
-                                     "_r": F.pandas_udf(rule_counts, COUNTS)("text")})
-    judged = counted.join(references, F.col("_h.language").eqNullSafe(references["language"])
-                          & (F.col("_h.other_script") == references["other_script"]), "left")
-    n_chars = F.aggregate("_h.chars", F.lit(0).cast("long"), lambda a, x: a + x)
-    n_words, repeats = F.col("_r.n_words"), F.col("_r.n_repeat_words")
-    char_distance = F.when(n_chars >= MIN_CHARS, jensen_shannon(F.col("_h.chars"), F.col("all_chars")))
-    word_distance = F.when(F.col("_h.language").isin(*COMMON_WORDS) & (n_words >= MIN_WORDS_COMPARED), jensen_shannon(
-        F.col("_h.common"), F.slice("all_common", F.lit(1), F.size("_h.common"))))
-    judged = judged.withColumns({"_c": char_distance, "_w": word_distance, "_f":
-                                 (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)})
-    usual = ((F.coalesce("_c", F.lit(0.0)) <= MAX_CHAR_DISTANCE) & (F.coalesce("_w", F.lit(0.0)) <= MAX_WORD_DISTANCE))
-    quality = F.struct("_r.*", F.col("_c").alias("char_distance"), F.col("_w").alias("word_distance"),
-                       F.col("_f").alias("base_failed"), (~F.col("_f") & usual).alias("kept"))
-    return judged.select(*(documents[c] for c in documents.columns), quality.alias("quality"))
+    counted = set_aside(documents, "text", "lang").withColumn("m", F.pandas_udf(measures, f"{HISTOGRAMS}, {COUNTS}")("text", "lang"))
+    judged = counted.join(references, F.col("m.language").eqNullSafe(references["language"])
+                          & (F.col("m.other_script") == references["other_script"]), "left")
+    n_chars = F.aggregate("m.chars", F.lit(0).cast("long"), lambda a, x: a + x)
+    n_words, repeats = F.col("m.n_words"), F.col("m.n_repeat_words")
+    char_distance = F.when(n_chars >= MIN_CHARS, jensen_shannon(F.col("m.chars"), F.col("all_chars")))
+    word_distance = F.when(F.col("m.language").isin(*COMMON_WORDS) & (n_words >= MIN_WORDS_COMPARED), jensen_shannon(
+        F.col("m.common"), F.slice("all_common", F.lit(1), F.size("m.common"))))
+    failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)
+    judged = judged.withColumns({"char_distance": char_distance, "word_distance": word_distance, "base_failed": failed})
+    usual = ((F.coalesce("char_distance", F.lit(0.0)) <= MAX_CHAR_DISTANCE)
+             & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE))
+    counts = [F.col(f"m.{field.split()[0]}") for field in COUNTS.split(", ")]
+    quality = F.struct(*counts, "char_distance", "word_distance", "base_failed", (~F.col("base_failed") & usual).alias("kept"))
+    return put_back(judged.withColumn("quality", quality), documents, "text", "lang", added=("quality",))
