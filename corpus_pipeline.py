@@ -38,8 +38,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and its text as these ids decode."""
-    ranks = bpe.vocabulary_file()
-    encoded = bpe.decode_ids(bpe.encode_documents(docs, ranks), ranks)
+    encoded = bpe.encode_documents(docs, bpe.vocabulary_file(), decoded=True)
     return encoded.select("doc_id", "n_tokens", "ids", F.col("decoded").cast("string").alias("text"))
 
 
