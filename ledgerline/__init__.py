@@ -7,7 +7,7 @@ raises incidents, applies role-aware masking, processes batches of API write
 requests and evaluates sliding-window infrastructure alerts.
 
 Operators are pure ``DataFrame -> DataFrame`` functions built from Spark's
-built-in expressions. Only :mod:`ledgerline.sources.store`, the streaming jobs
+built-in expressions. Only :mod:`ledgerline.sources.tables`, the streaming jobs
 and the run plans write.
 """
 
