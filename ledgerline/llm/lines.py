@@ -3,109 +3,159 @@
 Lines are compared by their words. Two lines of ``NEAR_WORDS`` words or more are near
 when one word was replaced, added or left out. Every line that could have a near one (it
 shares its first or second half with a different line) emits its deletion variants: itself
-without each one of its words, as hashed keys. Equal variants are joined; the place of the
-gap and the lengths then tell whether one edit leads from line to line.
+without each one of its words, as hashed keys. Variants that different lines have are joined;
+the place of the gap and the lengths then tell whether one edit leads from line to line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.chunks import word_hashes
 from ledgerline.llm.columns import put_back, set_aside
 from ledgerline.operators.joins import join_spread
 from ledgerline.session import materialize
 
 NEAR_WORDS = 8
+# Characters of text whose lines are hashed at once.
+PART = 1 << 20
 
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 
-LINES = "doc_id long, text_key long, line_no int, whole long, halves array<long>"
+HALVES = ("first_half", "second_half", "first_less", "second_less")
+LINES = "doc_id long, text_key long, line_no int, whole long, " + ", ".join(f"{name} long" for name in HALVES)
 VARIANTS = "doc_id long, line_no int, whole long, gap int, variant long"
+# In place of a gap, for a line that is whole.
+NO_GAP = -1
 
 
-def _terms(words: np.ndarray) -> np.ndarray:
-    """Each word's part of the hash of the line; the parts add up."""
-    powers = np.full(len(words), FACTOR, np.uint64)
-    powers[:1] = 1
-    return words * np.cumprod(powers, dtype=np.uint64)[::-1]
-
-
-def half_keys(words: np.ndarray) -> list[int]:
-    """Hashes of the halves that one edit leaves alone, for partners as long or one word off."""
-    n, keys = len(words), []
-    for size in {n // 2, (n - 1) // 2}:
-        for side, part in enumerate((words[:size], words[n - size:])):
-            keys.append(hash((side, size, int(_terms(part).sum()))))
-    return keys
-
-
-def deletion_variants(words: np.ndarray) -> np.ndarray:
-    """Hash of the line without its first, second, ... word."""
-    terms = _terms(words)
-    before = np.cumsum(terms, dtype=np.uint64) - terms
-    return before * np.uint64(INVERSE) + (terms.sum() - before - terms)
-
-
-def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for documents in batches:
-        rows = []
-        for doc_id, key, text in documents.itertuples(index=False):
-            texts = (text or "").split("\n")
-            words, counts = word_hashes(texts)
-            for line_no, line in enumerate(np.split(words, np.cumsum(counts)[:-1])):
-                if len(line):
-                    rows.append((doc_id, key, line_no, int(_terms(line).sum().view(np.int64)),
-                                 half_keys(line) if len(line) >= NEAR_WORDS else []))
-        yield pd.DataFrame(rows, columns=["doc_id", "text_key", "line_no", "whole", "halves"]).astype({"doc_id": "Int64"})
-
-
-def _variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for documents in batches:
-        parts = [pd.DataFrame({"doc_id": [], "line_no": [], "whole": [], "gap": [], "variant": []}, dtype="int64")]
-        for doc_id, text, line_nos in documents.itertuples(index=False):
-            texts = text.split("\n")
-            for line_no in line_nos:
-                words, _ = word_hashes([texts[line_no]])
-                parts.append(pd.DataFrame({
-                    "doc_id": doc_id, "line_no": line_no, "whole": _terms(words).sum().view(np.int64),
-                    "gap": np.arange(len(words)), "variant": deletion_variants(words).view(np.int64)}))
-        yield pd.concat(parts).astype({"doc_id": "Int64"})
-
-
-def _near_lines(distinct: DataFrame, documents: DataFrame) -> DataFrame:
+class LineWords:
+    """Hashed words of many lines in a row, and the hash of any run of them.
+
+    Running sums give each hash in one step: a run's words, each times a power of ``FACTOR``.
+    """
+
+    def __init__(self, lines: list[str]):
+        split = [line.encode().split() for line in lines]
+        self.counts = np.fromiter(map(len, split), np.int64, len(split))
+        self.ends = np.cumsum(self.counts)
+        self.starts = self.ends - self.counts
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(split)), np.uint64, self.counts.sum())
+        self.powers = self._powers(FACTOR, len(words))
+        self.sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * self._powers(INVERSE, len(words)), out=self.sums[1:])
+
+    @staticmethod
+    def _powers(base: int, n: int) -> np.ndarray:
+        powers = np.full(n, base, np.uint64)
+        powers[:1] = 1
+        return np.cumprod(powers, dtype=np.uint64)
+
+    def run(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the words from ``start`` up to ``end``; runs may not be empty."""
+        return self.powers[end - 1] * (self.sums[end] - self.sums[start])
+
+    def halves(self, line: np.ndarray) -> list[pa.Array]:
+        """Hashes of the halves that one edit leaves alone, for partners as long or one word off; NULL for short lines."""
+        start, end, n = self.starts[line], self.ends[line], self.counts[line]
+        keys = []
+        for size, absent in ((n // 2, n < NEAR_WORDS), ((n - 1) // 2, (n < NEAR_WORDS) | (n % 2 == 1))):
+            size = np.maximum(size, 1)
+            for side, part in enumerate((self.run(start, start + size), self.run(end - size, end))):
+                keys.append(pa.array((part + (2 * size + side).astype(np.uint64) * np.uint64(FACTOR)).view(np.int64), mask=absent))
+        return keys
+
+    def variants(self, line: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(line, gap, hash)`` of each line without its first, second, ... word."""
+        n = self.counts[line]
+        of = np.repeat(line, n)
+        gap = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        start, end = self.starts[of], self.ends[of]
+        before = (self.sums[start + gap] - self.sums[start]) * np.uint64(INVERSE)
+        return of, gap, self.powers[end - 1] * (before + self.sums[end] - self.sums[start + gap + 1])
+
+
+def _split_texts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, LineWords]]:
+    """The row and number of each line, and the lines' words, for some texts at a time.
+
+    Takes only the lines that a column ``line_nos`` lists, if there is one.
+    """
+    listed = batch.column("line_nos") if "line_nos" in batch.schema.names else None
+    rows, numbers, lines, size = [], [], [], 0
+    for row, text in enumerate(batch.column("text")):
+        own = (text.as_py() or "").split("\n")
+        chosen = range(len(own)) if listed is None else listed[row].as_py()
+        rows.extend(repeat(row, len(chosen)))
+        numbers.extend(chosen)
+        lines.extend(own if listed is None else [own[i] for i in chosen])
+        size += sum(map(len, own))
+        if size > PART or row == batch.num_rows - 1:
+            yield np.array(rows, np.int64), np.array(numbers, np.int32), LineWords(lines)
+            rows, numbers, lines, size = [], [], [], 0
+
+
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, numbers, words in _split_texts(batch):
+            line = np.flatnonzero(words.counts)
+            whole = words.run(words.starts[line], words.ends[line]).view(np.int64)
+            of = pa.array(rows[line])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(of), batch.column("text_key").take(of), pa.array(numbers[line]), pa.array(whole),
+                 *words.halves(line)], ["doc_id", "text_key", "line_no", "whole", *HALVES])
+
+
+def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, numbers, words in _split_texts(batch):
+            whole = words.run(words.starts, words.ends)
+            every = np.arange(len(whole))
+            of, gap, variant = words.variants(every)
+            of, gap = np.concatenate([every, of]), np.concatenate([np.full(len(every), NO_GAP), gap])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(rows[of])), pa.array(numbers[of]), pa.array(whole[of].view(np.int64)),
+                 pa.array(gap.astype(np.int32)), pa.array(np.concatenate([whole, variant]).view(np.int64))],
+                ["doc_id", "line_no", "whole", "gap", "variant"])
+
+
+def _several(rows: DataFrame, key: str, *more) -> DataFrame:
+    """Keys that different lines have. Stored, so that Spark knows whether they are few enough to broadcast."""
+    grouped = rows.groupBy(key).agg(F.min("whole").alias("least"), F.max("whole").alias("most"), *more)
+    return materialize(grouped.where("least != most").drop("least", "most"))
+
+
+def _candidates(lines: DataFrame) -> DataFrame:
+    """``doc_id, text_key, line_nos``: where each line that shares a half with a different one stands first."""
+    halves = lines.select("whole", F.explode(F.array(*HALVES)).alias("half")).where("half IS NOT NULL")
+    shared = materialize(join_spread(halves, _several(halves, "half"), "half", "whole").select("whole").distinct())
+    first = (join_spread(lines.select("doc_id", "line_no", "text_key", "whole"), shared, "whole", "doc_id")
+             .groupBy("whole").agg(F.min(F.struct("doc_id", "line_no", "text_key")).alias("first")))
+    return first.groupBy("first.doc_id", "first.text_key").agg(F.collect_list("first.line_no").alias("line_nos"))
+
+
+def _near_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
     """``whole`` of the distinct lines that lie one edit from an earlier one."""
-    halves = distinct.select("whole", F.explode("halves").alias("half"))
-    shared = (halves.groupBy("half").agg(F.min("whole").alias("least"), F.max("whole").alias("most"))
-              .where("least != most").select("half"))
-    candidates = join_spread(halves, shared, "half", "whole").select("whole").distinct()
-    wanted = (distinct.join(candidates, "whole", "left_semi").groupBy("first.doc_id", "first.text_key")
-              .agg(F.collect_list("first.line_no").alias("line_nos")))
+    wanted = materialize(_candidates(lines).select(F.struct("doc_id").alias("_id"), "text_key", "line_nos"))
     texts = documents.select(F.struct("doc_id").alias("_id"), F.xxhash64("text").alias("text_key"), "text").join(
-        wanted.select(F.struct("doc_id").alias("_id"), "text_key", "line_nos"), ["_id", "text_key"])
-    variants = materialize(texts.select("_id.doc_id", "text", "line_nos").mapInPandas(_variants, VARIANTS)
+        wanted, ["_id", "text_key"])
+    variants = materialize(texts.select("_id.doc_id", "text", "line_nos").mapInArrow(_variants, VARIANTS)
                            .select("whole", "gap", "variant", F.struct("doc_id", "line_no").alias("place")))
-
-    def behind(keys: str) -> DataFrame:
-        """Lines with a variant that an earlier line has with the gap at the same place."""
-        keyed = variants.select("whole", "place", F.struct(*keys.split()).alias("key"))
-        shared = (keyed.groupBy("key").agg(F.min("place").alias("earliest"), F.count(F.lit(1)).alias("n"))
-                  .where("n > 1").drop("n"))
-        return join_spread(keyed, shared, "key", "whole").where("place > earliest").select("whole")
-
-    replaced = behind("variant gap")
-    lines = variants.where("gap = 0").select(F.col("whole").alias("variant"), F.col("place").alias("shorter"))
-    matched = lines.join(variants.groupBy("variant").agg(F.min("place").alias("longer")), "variant")
-    left_out = matched.where("longer < shorter").select(F.col("variant").alias("whole"))
-    added = (join_spread(variants, matched.groupBy("variant").agg(F.min("shorter").alias("shorter")), "variant", "whole")
-             .where("shorter < place").select("whole"))
-    return replaced.unionByName(left_out).unionByName(added).distinct()
+    is_whole = F.col("gap") == NO_GAP
+    shared = _several(variants, "variant", F.min(F.when(is_whole, F.col("place"))).alias("shorter"),
+                      F.min(F.when(~is_whole, F.col("place"))).alias("longer"))
+    met = materialize(join_spread(variants, shared, "variant", "whole"))
+    one_word_off = met.where(F.when(is_whole, F.col("longer") < F.col("place")).otherwise(F.col("shorter") < F.col("place")))
+    same_gap = met.where(~is_whole).select("whole", "place", F.struct("variant", "gap").alias("key"))
+    replaced = join_spread(same_gap, _several(same_gap, "key", F.min("place").alias("earliest")), "key", "whole").where(
+        "place > earliest")
+    return one_word_off.select("whole").unionByName(replaced.select("whole")).distinct()
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -119,20 +169,22 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     documents = documents.drop("lines")
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    lines = materialize(keyed.mapInPandas(_lines, LINES))
+    lines = materialize(keyed.mapInArrow(_lines, LINES))
     place = F.struct("doc_id", "line_no", "text_key")
-    distinct = lines.groupBy("whole").agg(F.min(place).alias("first"), F.max(place).alias("last"),
-                                          F.first("halves").alias("halves"))
-    near = _near_lines(distinct, documents).withColumn("near", F.lit(True))
-    repeated = distinct.select("whole", "first", "last").join(near, "whole", "left").where("near OR first != last")
-    goes = F.col("near").isNotNull() | (place != F.col("first"))
-    removed = (join_spread(lines.drop("halves"), repeated, "whole", "doc_id", "left")
-               .groupBy(F.struct("doc_id").alias("_id"), "text_key")
-               .agg(F.countDistinct("line_no").alias("n_lines"), F.collect_set(F.when(goes, F.col("line_no"))).alias("gone")))
+    equal = (lines.groupBy("whole").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+             .where("first != last").select("whole", "first"))
+    near = _near_lines(lines, documents).withColumn("near", F.lit(True))
+    repeated = materialize(equal.join(near, "whole", "full"))
+    removed = materialize(
+        join_spread(lines.select("doc_id", "line_no", "text_key", "whole"), repeated, "whole", "doc_id")
+        .where(F.col("near").isNotNull() | (place != F.col("first")))
+        .groupBy(F.struct("doc_id").alias("_id"), "text_key").agg(F.collect_set("line_no").alias("gone")))
     joined = set_aside(documents, "doc_id", "text").withColumns({"_id": F.struct("doc_id"), "text_key": F.xxhash64("text")}).join(
         removed, ["_id", "text_key"], "left")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
-    counts = F.struct(F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
-                      F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))
+    split = F.split("text", "\n")
+    left = F.array_join(F.filter(split, lambda line, i: ~F.array_contains("gone", i)), "\n")
+    with_word = F.size(F.filter(split, lambda line: line.rlike(r"[^\x09-\x0D\x20]")))
+    counts = F.struct(F.when(F.col("text").isNull(), 0).otherwise(with_word).cast("long").alias("n_lines"),
+                      F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"))
     cleaned = joined.withColumns({"text": F.when(F.size("gone") > 0, left).otherwise(F.col("text")), "lines": counts})
     return put_back(cleaned, documents, "doc_id", "text", added=("lines",))
