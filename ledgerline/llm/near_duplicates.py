@@ -29,10 +29,11 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # At a similarity of 0.8, a pair shares no band with a chance of 1 in 100,000.
 BANDS, ROWS = 30, 5
-# Runs of words that a block of a family holds, and that signatures are made of at once.
+# Runs of words that a block of a family holds (judged by its bytes), and that signatures are made of at once.
 BLOCK_RUNS = 1_000_000
-# Texts whose keys may be broadcast to pick them out before a shuffle (8 bytes each).
-BROADCAST_KEYS = 200_000
+WORD_BYTES = 6
+# Texts that one copy of a likely original is compared with.
+PAIRS = 256
 
 # Step between the states of a stream of random bits (splitmix64).
 STREAM = 0x9E3779B97F4A7C15
@@ -130,25 +131,24 @@ def _similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Seri
 
 
 def _texts_of(named: DataFrame, texts: DataFrame) -> DataFrame:
-    """``text_key, text`` once for each key in ``named``; ``texts`` may have a text more than once.
-
-    Other texts are not shuffled, unless there are too many keys to broadcast.
-    """
-    if named.count() <= BROADCAST_KEYS:
-        texts = texts.join(F.broadcast(named.select("text_key")), "text_key", "left_semi")
-    else:
-        texts = texts.join(named, "text_key", "left_semi")
-    return texts.groupBy("text_key").agg(F.first("text").alias("text"))
+    """``text_key, text`` once for each key in ``named``; ``texts`` may have a text more than once."""
+    return texts.join(named.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs ``(a, b)`` of text keys whose texts are similar enough, compared exactly."""
+    """The pairs ``(a, b)`` of text keys whose texts are similar enough, compared exactly.
+
+    The text of ``b`` is sent out once for every ``PAIRS`` texts that it is compared with.
+    """
     texts = _texts_of(materialize(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()), texts)
-    centres = texts.join(pairs.select(F.col("b").alias("text_key")).distinct(), "text_key", "left_semi")
-    with_centre = join_spread(pairs, centres.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b", "a")
-    both = with_centre.join(texts.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a")
+    parts = materialize(pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / PAIRS).cast("int").alias("parts")))
+    dealt = join_spread(pairs, parts, "b", "a").select(
+        F.col("a").alias("text_key"), "b", F.pmod(F.xxhash64("a"), F.col("parts")).cast("int").alias("part"))
+    with_text = dealt.join(texts, "text_key").select(F.col("text_key").alias("a"), F.col("text").alias("text_a"), "b", "part")
+    centres = texts.join(parts.withColumnRenamed("b", "text_key"), "text_key").select(
+        F.col("text_key").alias("b"), F.col("text").alias("text_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     compare = F.pandas_udf(_similar, "double")
-    return both.withColumn("similarity", compare("text_a", "text_b")).where(
+    return with_text.join(centres, ["b", "part"]).withColumn("similarity", compare("text_a", "text_b")).where(
         F.col("similarity") >= similarity).select("a", "b")
 
 
@@ -168,7 +168,8 @@ def _by_company(bands: DataFrame) -> DataFrame:
 
     Texts that share their bands with the most others come first: a family's original.
     """
-    company = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored, so that Spark knows whether they are few enough to broadcast.
+    company = materialize(bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     shared = materialize(join_spread(bands, company, "band", "text_key"))
     return shared.join(shared.groupBy("text_key").agg((-F.sum("n")).alias("place")), "text_key").drop("n")
 
@@ -224,23 +225,29 @@ def stray_links(pairs: DataFrame, groups: DataFrame, texts: DataFrame, similarit
                                          F.count(F.lit(1)).alias("groups"))
              .where("groups > 1 AND n > 2").select("family", "main"))  # two texts have been compared
     open_texts = materialize(join_spread(placed, split, "family", "text_key"))
-    sets = materialize(_texts_of(open_texts, texts).select(
-        "text_key", F.pandas_udf(_elements, "binary")("text").alias("elements")).join(open_texts, "text_key")
-        .withColumn("stray", F.col("group") != F.col("main")))
-    runs = F.octet_length("elements") / 8
+    sizes = texts.join(open_texts.select("text_key"), "text_key", "left_semi").select(
+        "text_key", (F.octet_length("text") / WORD_BYTES).alias("runs")).distinct()
+    sized = materialize(open_texts.join(sizes, "text_key").withColumn("stray", F.col("group") != F.col("main")))
+
     def blocks(of: Column) -> Column:
-        return F.ceil(F.sum(F.when(of, runs).otherwise(0)) / BLOCK_RUNS).cast("int")
-    dealt = join_spread(sets, sets.groupBy("family").agg(blocks(F.lit(True)).alias("n_members"),
-                                                         blocks(F.col("stray")).alias("n_strays")), "family", "text_key")
-    def block(n: str) -> Column:
+        return F.greatest(F.lit(1), F.ceil(F.sum(F.when(of, F.col("runs")).otherwise(0)) / BLOCK_RUNS)).cast("int")
+
+    def own(n: str) -> Column:
         return F.pmod(F.xxhash64("text_key"), F.col(n)).cast("int")
-    def every(n: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["family", "text_key", "group", "elements"]
-    members = dealt.select(*columns, F.lit(False).alias("stray"), block("n_members").alias("m"), every("n_strays").alias("s"))
-    strays = dealt.where("stray").select(*columns, "stray", every("n_members").alias("m"), block("n_strays").alias("s"))
-    return members.unionByName(strays).groupBy("family", "m", "s").applyInPandas(
-        lambda rows: block_links(rows, similarity), "a long, b long")
+
+    def every(n: str, place) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(n) - 1), place)
+
+    per_family = sized.groupBy("family").agg(blocks(F.lit(True)).alias("n_members"), blocks(F.col("stray")).alias("n_strays"))
+    as_member = every("n_strays", lambda s: F.struct(own("n_members").alias("m"), s.alias("s"), F.lit(False).alias("stray")))
+    as_stray = every("n_members", lambda m: F.struct(m.alias("m"), own("n_strays").alias("s"), F.lit(True).alias("stray")))
+    dealt = materialize(join_spread(sized, per_family, "family", "text_key").select(
+        "text_key", "family", "group", F.when(F.col("stray"), F.concat(as_member, as_stray)).otherwise(as_member).alias("places")))
+    sets = _texts_of(dealt, texts).join(dealt, "text_key").select(
+        "text_key", "family", "group", "places", F.pandas_udf(_elements, "binary")("text").alias("elements"))
+    return (sets.select("text_key", "family", "group", "elements", F.explode("places").alias("place"))
+            .select("text_key", "family", "group", "elements", "place.*").groupBy("family", "m", "s").applyInPandas(
+                lambda rows: block_links(rows, similarity), "a long, b long"))
 
 
 def similar_groups(signed: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
