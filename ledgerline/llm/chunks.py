@@ -29,6 +29,13 @@ def chunk_documents(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tup
     return documents.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).cast("int")), n_chunks
 
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of unsigned 64-bit integers (the splitmix64 finalizer)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the white-space separated words of all texts in a row, and each text's word count."""
     parts = []

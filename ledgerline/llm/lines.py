@@ -10,20 +10,20 @@ the place of the gap and the lengths then tell whether one edit leads from line
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, repeat
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.chunks import mixed
 from ledgerline.llm.columns import put_back, set_aside
 from ledgerline.operators.joins import join_spread
 from ledgerline.session import materialize
 
 NEAR_WORDS = 8
-# Characters of text whose lines are hashed at once.
+# Bytes of text whose lines are hashed at once.
 PART = 1 << 20
 
 FACTOR = 0x9E3779B97F4A7C15
@@ -36,35 +36,48 @@ VARIANTS = "doc_id long, line_no int, whole long, gap int, variant long"
 NO_GAP = -1
 
 
-class LineWords:
-    """Hashed words of many lines in a row, and the hash of any run of them.
+SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-    Running sums give each hash in one step: a run's words, each times a power of ``FACTOR``.
-    """
 
-    def __init__(self, lines: list[str]):
-        split = [line.encode().split() for line in lines]
-        self.counts = np.fromiter(map(len, split), np.int64, len(split))
-        self.ends = np.cumsum(self.counts)
-        self.starts = self.ends - self.counts
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(split)), np.uint64, self.counts.sum())
-        self.powers = self._powers(FACTOR, len(words))
-        self.sums = np.zeros(len(words) + 1, np.uint64)
-        np.cumsum(words * self._powers(INVERSE, len(words)), out=self.sums[1:])
-
-    @staticmethod
-    def _powers(base: int, n: int) -> np.ndarray:
-        powers = np.full(n, base, np.uint64)
-        powers[:1] = 1
-        return np.cumprod(powers, dtype=np.uint64)
+@lru_cache(maxsize=4)
+def _power_table(base: int, size: int) -> np.ndarray:
+    table = np.full(size, base, np.uint64)
+    table[0] = 1
+    return np.cumprod(table, dtype=np.uint64)
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, from 1 on, modulo 2 ** 64."""
+    return _power_table(base, max(PART, 1 << n.bit_length()))[:n]
+
+
+class Runs:
+    """Hash of any run of values: each value times a power of ``FACTOR``, from running sums in one step."""
+
+    def __init__(self, values: np.ndarray):
+        self.powers = powers(FACTOR, len(values))
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers(INVERSE, len(values)), out=self.sums[1:])
 
     def run(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hashes of the words from ``start`` up to ``end``; runs may not be empty."""
+        """Hashes of the values from ``start`` up to ``end``; runs may not be empty."""
         return self.powers[end - 1] * (self.sums[end] - self.sums[start])
 
-    def halves(self, line: np.ndarray) -> list[pa.Array]:
+
+class LineWords(Runs):
+    """Hashed words of many lines in a row; each line has a word."""
+
+    def __init__(self, words: np.ndarray, starts: np.ndarray):
+        super().__init__(words)
+        self.starts, self.ends = starts, np.append(starts[1:], len(words))
+        self.counts = self.ends - starts
+
+    def wholes(self) -> np.ndarray:
+        return self.run(self.starts, self.ends)
+
+    def halves(self) -> list[pa.Array]:
         """Hashes of the halves that one edit leaves alone, for partners as long or one word off; NULL for short lines."""
-        start, end, n = self.starts[line], self.ends[line], self.counts[line]
+        start, end, n = self.starts, self.ends, self.counts
         keys = []
         for size, absent in ((n // 2, n < NEAR_WORDS), ((n - 1) // 2, (n < NEAR_WORDS) | (n % 2 == 1))):
             size = np.maximum(size, 1)
@@ -83,58 +96,65 @@ class LineWords:
 
 
 def _split_texts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, LineWords]]:
-    """The row and number of each line, and the lines' words, for some texts at a time.
-
-    Takes only the lines that a column ``line_nos`` lists, if there is one.
-    """
-    listed = batch.column("line_nos") if "line_nos" in batch.schema.names else None
-    rows, numbers, lines, size = [], [], [], 0
-    for row, text in enumerate(batch.column("text")):
-        own = (text.as_py() or "").split("\n")
-        chosen = range(len(own)) if listed is None else listed[row].as_py()
-        rows.extend(repeat(row, len(chosen)))
-        numbers.extend(chosen)
-        lines.extend(own if listed is None else [own[i] for i in chosen])
-        size += sum(map(len, own))
-        if size > PART or row == batch.num_rows - 1:
-            yield np.array(rows, np.int64), np.array(numbers, np.int32), LineWords(lines)
-            rows, numbers, lines, size = [], [], [], 0
+    """The row and number of each line with a word, and the lines' words, for some texts at a time."""
+    texts = batch.column("text").fill_null("").cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)
+    row = 0
+    while row < len(texts):
+        end_row = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PART, "right")) - 1)
+        text, bounds = data[offsets[row]:offsets[end_row]], offsets[row:end_row + 1] - offsets[row]
+        space = SPACE[text]
+        edge = np.zeros(len(text) + 1, bool)  # places between bytes where one text ends and the next begins
+        edge[bounds] = True
+        starts = np.flatnonzero(~space & (edge[:-1] | np.append(True, space[:-1])[:len(text)]))
+        ends = np.flatnonzero(~space & (edge[1:] | np.append(space[1:], True)[:len(text)])) + 1
+        if len(starts):
+            of = np.searchsorted(bounds, starts, "right") - 1
+            feeds = np.append(0, np.cumsum(text == 10))
+            number = feeds[starts] - feeds[bounds[of]]
+            first = np.flatnonzero(np.append(True, (of[1:] != of[:-1]) | (number[1:] != number[:-1])))
+            words = mixed(Runs(text.astype(np.uint64) + np.uint64(1)).run(starts, ends))
+            yield of[first] + row, number[first].astype(np.int32), LineWords(words, first)
+        row = end_row
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, numbers, words in _split_texts(batch):
-            line = np.flatnonzero(words.counts)
-            whole = words.run(words.starts[line], words.ends[line]).view(np.int64)
-            of = pa.array(rows[line])
+            of = pa.array(rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(of), batch.column("text_key").take(of), pa.array(numbers[line]), pa.array(whole),
-                 *words.halves(line)], ["doc_id", "text_key", "line_no", "whole", *HALVES])
+                [batch.column("doc_id").take(of), batch.column("text_key").take(of), pa.array(numbers),
+                 pa.array(words.wholes().view(np.int64)), *words.halves()], ["doc_id", "text_key", "line_no", "whole", *HALVES])
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Variants of the lines that the column ``line_nos`` lists."""
     for batch in batches:
+        listed = batch.column("line_nos")
+        wanted = np.repeat(np.arange(len(listed)), listed.value_lengths().to_numpy()) << 32 | listed.flatten().to_numpy()
         for rows, numbers, words in _split_texts(batch):
-            whole = words.run(words.starts, words.ends)
-            every = np.arange(len(whole))
-            of, gap, variant = words.variants(every)
-            of, gap = np.concatenate([every, of]), np.concatenate([np.full(len(every), NO_GAP), gap])
+            chosen = np.flatnonzero(np.isin(rows << 32 | numbers, wanted))
+            whole = words.wholes()
+            of, gap, variant = words.variants(chosen)
+            of, gap = np.concatenate([chosen, of]), np.concatenate([np.full(len(chosen), NO_GAP), gap])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows[of])), pa.array(numbers[of]), pa.array(whole[of].view(np.int64)),
-                 pa.array(gap.astype(np.int32)), pa.array(np.concatenate([whole, variant]).view(np.int64))],
+                 pa.array(gap.astype(np.int32)), pa.array(np.concatenate([whole[chosen], variant]).view(np.int64))],
                 ["doc_id", "line_no", "whole", "gap", "variant"])
 
 
 def _several(rows: DataFrame, key: str, *more) -> DataFrame:
-    """Keys that different lines have. Stored, so that Spark knows whether they are few enough to broadcast."""
+    """Keys that different lines have."""
     grouped = rows.groupBy(key).agg(F.min("whole").alias("least"), F.max("whole").alias("most"), *more)
-    return materialize(grouped.where("least != most").drop("least", "most"))
+    return grouped.where("least != most").drop("least", "most")
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
     """``doc_id, text_key, line_nos``: where each line that shares a half with a different one stands first."""
     halves = lines.select("whole", F.explode(F.array(*HALVES)).alias("half")).where("half IS NOT NULL")
-    shared = materialize(join_spread(halves, _several(halves, "half"), "half", "whole").select("whole").distinct())
+    shared = join_spread(halves, _several(halves, "half"), "half", "whole").select("whole").distinct()
     first = (join_spread(lines.select("doc_id", "line_no", "text_key", "whole"), shared, "whole", "doc_id")
              .groupBy("whole").agg(F.min(F.struct("doc_id", "line_no", "text_key")).alias("first")))
     return first.groupBy("first.doc_id", "first.text_key").agg(F.collect_list("first.line_no").alias("line_nos"))
@@ -142,7 +162,7 @@ def _candidates(lines: DataFrame) -> DataFrame:
 
 def _near_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
     """``whole`` of the distinct lines that lie one edit from an earlier one."""
-    wanted = materialize(_candidates(lines).select(F.struct("doc_id").alias("_id"), "text_key", "line_nos"))
+    wanted = _candidates(lines).select(F.struct("doc_id").alias("_id"), "text_key", "line_nos")
     texts = documents.select(F.struct("doc_id").alias("_id"), F.xxhash64("text").alias("text_key"), "text").join(
         wanted, ["_id", "text_key"])
     variants = materialize(texts.select("_id.doc_id", "text", "line_nos").mapInArrow(_variants, VARIANTS)
@@ -174,8 +194,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     equal = (lines.groupBy("whole").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where("first != last").select("whole", "first"))
     near = _near_lines(lines, documents).withColumn("near", F.lit(True))
-    repeated = materialize(equal.join(near, "whole", "full"))
-    removed = materialize(
+    repeated = equal.join(near, "whole", "full")
+    removed = (
         join_spread(lines.select("doc_id", "line_no", "text_key", "whole"), repeated, "whole", "doc_id")
         .where(F.col("near").isNotNull() | (place != F.col("first")))
         .groupBy(F.struct("doc_id").alias("_id"), "text_key").agg(F.collect_set("line_no").alias("gone")))

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.chunks import window_hashes, word_hashes
+from ledgerline.llm.chunks import mixed, window_hashes, word_hashes
 from ledgerline.llm.columns import put_back, set_aside
 from ledgerline.llm.links import linked_groups
 from ledgerline.operators.joins import join_spread
@@ -39,13 +39,6 @@ PAIRS = 256
 STREAM = 0x9E3779B97F4A7C15
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of unsigned 64-bit integers (the splitmix64 finalizer)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def _uniform(bits: np.ndarray) -> np.ndarray:
     return ((bits >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53
 
@@ -65,7 +58,7 @@ def bag_signatures(bags: list[tuple[np.ndarray, np.ndarray]], slots: int) -> np.
     points, level, bottom, top = [], 0, 0, 1
     while bottom < counts.max():
         inside = counts > bottom
-        seeds = _mixed(runs[inside] + np.uint64((level + 1) * STREAM % (1 << 64)))
+        seeds = mixed(runs[inside] + np.uint64((level + 1) * STREAM % (1 << 64)))
         points.append((of[inside], seeds, np.full(len(seeds), bottom), np.full(len(seeds), top - bottom), counts[inside]))
         level, bottom, top = level + 1, top, 2 * top
     levels = [np.concatenate(part) for part in zip(*points)]
@@ -75,13 +68,13 @@ def bag_signatures(bags: list[tuple[np.ndarray, np.ndarray]], slots: int) -> np.
         of, state, at, span, own = (part[unfilled[levels[0]]] for part in levels)
         time = np.zeros(len(state))
         while len(state):
-            state = _mixed(state + np.uint64(STREAM))
+            state = mixed(state + np.uint64(STREAM))
             time = time - np.log(_uniform(state)) / span
             early = time <= until[of]
             of, state, time, at, span, own = (part[early] for part in (of, state, time, at, span, own))
-            place = _mixed(state ^ np.uint64(0xA0761D6478BD642F))
+            place = mixed(state ^ np.uint64(0xA0761D6478BD642F))
             counted = at + (_uniform(place) * span).astype(np.int64) < own
-            slot = (_mixed(place) % np.uint64(slots)).astype(np.int64)
+            slot = (mixed(place) % np.uint64(slots)).astype(np.int64)
             np.minimum.at(signatures.reshape(-1), (of * slots + slot)[counted], time[counted])
         unfilled = ~np.isfinite(signatures).all(axis=1)
         until *= 2
@@ -99,7 +92,7 @@ def _band_keys(bags: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     times = bag_signatures(bags, BANDS * ROWS).view(np.uint64).reshape(-1, BANDS, ROWS)
     bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(bags), 1))
     for i in range(ROWS):
-        bands = _mixed(bands * np.uint64(31) + times[:, :, i])
+        bands = mixed(bands * np.uint64(31) + times[:, :, i])
     return bands.view(np.int64)
 
 
@@ -180,7 +173,7 @@ def _elements(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         sets = []
         for runs, counts in map(shingles, texts):
             copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            sets.append(_mixed(np.repeat(runs, counts) + copy.astype(np.uint64) * np.uint64(STREAM)).tobytes())
+            sets.append(mixed(np.repeat(runs, counts) + copy.astype(np.uint64) * np.uint64(STREAM)).tobytes())
         yield pd.Series(sets)
 
 
