@@ -76,3 +76,26 @@ def effective_privileges(memberships: DataFrame, grants: DataFrame) -> DataFrame
     return (memberships.select("username", "group_name").distinct()
                        .join(F.broadcast(held), "group_name", "inner")
                        .select("username", "layer", "privilege").distinct())
+
+
+# The catalog group that each API role calls for. Other roles call for none.
+ROLE_GROUPS = {"admin": "admins", "data_engineer": "data_engineers", "analyst": "analysts"}
+
+
+def access_review(users: DataFrame, memberships: DataFrame, activity: DataFrame) -> DataFrame:
+    """People whose catalog groups don't match their API role, with their last successful action.
+
+    ``finding`` is ``missing`` for a group that the role calls for and the user isn't in, and ``excess``
+    for a membership that no role calls for. Usernames, roles and groups compare exactly. Of users
+    with the same name, the one with the least id counts.
+    """
+    roles = users.groupBy("username").agg(F.min(F.struct("id", "role")).getField("role").alias("role"))
+    group = F.create_map(*[F.lit(x) for pair in ROLE_GROUPS.items() for x in pair])[F.col("role")]
+    called_for = roles.select("username", group.alias("group_name"), F.lit("missing").alias("finding")).where("group_name IS NOT NULL")
+    held = memberships.where(F.col("group_name").isin(*ROLE_GROUPS.values())).select(
+        "username", "group_name", F.lit("excess").alias("finding"))
+    one_sided = (called_for.unionByName(held).groupBy("username", "group_name")
+                 .agg(F.min("finding").alias("finding"), F.max("finding").alias("other")).where("finding = other").drop("other"))
+    last = activity.where("status_code < 400").groupBy("username").agg(F.max("created_at").alias("last_active"))
+    return (one_sided.join(roles, "username", "left").join(last, "username", "left")
+            .select("username", "group_name", "finding", "role", "last_active"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.cleanse import UNKNOWN_CITY
@@ -52,3 +52,22 @@ def daily_revenue(orders: DataFrame, at: dt.datetime) -> DataFrame:
                   .agg(F.sum("amount").cast(MONEY).alias("revenue"),
                        F.count("order_id").alias("order_count"))
                   .withColumn("_built_at", ts_lit(at)))
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """How many customers won in a month buy again in each later month, and for how much.
+
+    A customer is won in the month of their earliest order. Orders without a date don't count.
+    Orders are summed per customer and month first, so a customer has one row for each month.
+    """
+    month = F.trunc("order_date", "month")
+    monthly = (orders.where("order_date IS NOT NULL").groupBy("customer_id", month.alias("month"))
+               .agg(F.sum("amount").alias("amount"))
+               .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id"))))
+    month_no = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    cohorts = monthly.groupBy("cohort_month", month_no.alias("month_no")).agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("amount").cast(MONEY).alias("revenue"))
+    # Every customer of a cohort buys in its first month.
+    size = F.first("buyers").over(Window.partitionBy("cohort_month").orderBy("month_no"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "month_no", "cohort_size", "buyers", (F.col("buyers") / F.col("cohort_size")).alias("retention"), "revenue")

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import reports
+from ledgerline.operators import marts, reports
 from ledgerline.operators.dedupe import latest_customer_versions, latest_order_versions
 from ledgerline.operators.governance import CUSTOMER_POLICY, governed_view
 from ledgerline.plans.frames import RetailFrames
@@ -27,6 +27,11 @@ def gold_daily_revenue(spark: SparkSession, data_dir: str, at: dt.datetime = DEF
     return RetailFrames(spark, data_dir, at).daily_revenue
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers won in each month who buy again later, and the revenue they bring."""
+    return marts.customer_retention(RetailFrames(spark, data_dir).silver_orders)
+
+
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_trend(RetailFrames(spark, data_dir).daily_revenue)
 
