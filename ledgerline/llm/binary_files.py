@@ -19,5 +19,5 @@ def write_binary_files(contents: DataFrame, path: str, end: bytes) -> None:
 
 
 def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(path, content)`` of each file; its order follows the written rows within a partition."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
+    """``(path, content)`` of each file, whatever its name; their order follows the written rows within a partition."""
+    return spark.read.format("binaryFile").load(path).select("path", "content")
