@@ -1,7 +1,7 @@
 """Store tokenized documents in compressed binary files, in ascending order of their ids.
 
 A file holds the documents' ids, their token counts and their tokens, which the range
-coder compresses in blocks that can be read and checked one by one:
+coder compresses under a checksum:
 
     magic | number of documents | document ids (int64) | which ids are NULL (1 byte each)
     | token counts (uint32) | compressed tokens | END
@@ -9,16 +9,19 @@ coder compresses in blocks that can be read and checked one by one:
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.binary_files import read_binary_files, write_binary_files
+from ledgerline.llm.bpe import PRE_TOKEN
 from ledgerline.llm.range_coder import compress_ids, expand_ids
 
 MAGIC = b"TOKENS1\n"
@@ -27,7 +30,9 @@ END_OF_TEXT = 0
 # A file is closed at the first document that takes it to so many tokens.
 FILE_TOKENS = 2 << 20
 # Texts that are tokenized at once.
-TEXTS = 64
+TEXTS = 256
+# Words whose tokens a task remembers before it starts anew.
+KNOWN_WORDS = 500_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -35,6 +40,40 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
+def text_encoder(definition: str) -> Callable[[list[str]], list[np.ndarray]]:
+    """What gives the ids of whole texts, with strings of special tokens as ordinary text.
+
+    A byte-level tokenizer without a normalizer never joins words, so each word is encoded once and
+    remembered. Any other tokenizer gets the texts as they are.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    parts = json.loads(definition)
+    split = parts["pre_tokenizer"] or {}
+    if (parts["normalizer"] or parts["truncation"] or parts["padding"] or split.get("type") != "ByteLevel"
+            or split["add_prefix_space"] or not split.get("use_regex", True)
+            or not all(token["special"] for token in parts["added_tokens"])):
+        return lambda texts: [np.array(one.ids, np.uint32) for one in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    find, known = regex.compile(PRE_TOKEN).findall, {}
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        words = [find(text) for text in texts]
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        new = list(set().union(*words) - known.keys())
+        if new:
+            encoded = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids, sizes = np.array(encoded.ids, "<u4").tobytes(), np.bincount(encoded.word_ids, minlength=len(new))
+            ends = (4 * np.cumsum(sizes)).tolist()
+            known.update((word, ids[start:end]) for word, start, end in zip(new, [0, *ends], ends))
+        return [np.frombuffer(b"".join(map(known.__getitem__, own)), "<u4") for own in words]
+    return encode
+
+
 def pack_file(doc_ids: list, counts: list[int], ids: np.ndarray) -> bytes:
     missing = np.array([pd.isna(i) for i in doc_ids], np.uint8)
     known = np.array([0 if gone else int(i) for i, gone in zip(doc_ids, missing)], "<i8")
@@ -63,20 +102,15 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text())
 
     def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
+        encode = text_encoder(definition.value)
         doc_ids, parts = [], []
         held = 0
         for batch in batches:
             for start in range(0, len(batch), TEXTS):
                 some = batch.iloc[start:start + TEXTS]
-                encoded = tokenizer.encode_batch([text or "" for text in some["text"]], add_special_tokens=False)
-                for doc_id, one in zip(some["doc_id"], encoded):
+                for doc_id, ids in zip(some["doc_id"], encode([text or "" for text in some["text"]])):
                     doc_ids.append(doc_id)
-                    parts.append(np.array([*one.ids, end_id], np.uint32))
+                    parts.append(np.append(ids, np.uint32(end_id)))
                     held += len(parts[-1])
                     if held >= FILE_TOKENS:
                         yield pd.DataFrame({"content": [pack_file(doc_ids, [*map(len, parts)], np.concatenate(parts))]})
@@ -118,4 +152,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = (contents.mapInPandas(_sizes, "path string, first long, last long, n long")  # one row for each file
              .select("path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
     stored = contents.mapInPandas(_documents, "path string, doc_id long, start long, n_tokens long, ids binary")
-    return stored.join(files, "path").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")
+    return stored.join(F.broadcast(files), "path").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")

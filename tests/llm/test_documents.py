@@ -256,6 +256,25 @@ def test_token_files_hold_every_document_in_order(spark, documents, scratch):
     assert all(bytes(r.ids)[-4:] == bytes(4) and len(r.ids) == 4 * r.n_tokens for r in stored)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_token_ids_are_those_of_the_tokenizer(name):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(token_files.tokenizer_file(name))
+    tokenizer.encode_special_tokens = True
+    texts = ["", " \t\n b  c\r\n\n", "<|endoftext|> it's 'Ll x_y é日本\x85\x1c ½", *map(str, TEXTS)]
+    found = token_files.text_encoder(tokenizer.to_str())
+    for _ in range(2):  # from the second time on, words are known
+        assert [ids.tolist() for ids in found(texts)] == [one.ids for one in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_tokens_that_nothing_precedes_are_coded_by_their_share():
+    from ledgerline.llm.range_coder import compress_ids, expand_ids
+    made = np.random.default_rng(4)
+    ids = made.choice(made.integers(0, 1 << 16, 200), 100_000).astype(np.uint32)
+    data = compress_ids(ids)
+    assert len(data) < 1.25 * len(ids) and (expand_ids(data) == ids).all()  # 0.96 bytes at best
+
+
 def test_damaged_token_block_is_noticed():
     from ledgerline.llm.range_coder import compress_ids, expand_ids
     ids = np.random.default_rng(2).integers(0, 50_000, 5000).astype(np.uint32)
