@@ -88,28 +88,31 @@ def unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def _cut(keys: np.ndarray, n_buckets: int, bits: int) -> np.ndarray:
+    """Keys without their last bits: what names the bucket and ``bits`` more are left."""
+    return keys >> np.uint64(max(64 - bits - n_buckets.bit_length(), 0))
+
+
 def keys_by_bucket(chunk: int, probes: np.ndarray, anchors: np.ndarray, n_buckets: int,
                    bits: int = 64) -> pd.DataFrame:
     """One row for each bucket with the distinct probes and anchors that fall into it.
 
-    A key falls into the bucket of its remainder; ``bits`` of the quotient are kept.
+    Buckets are equal ranges of keys, so sorted keys are dealt by cutting them up; ``bits`` beyond the bucket are kept.
     """
-    n, mask = np.uint64(n_buckets), np.uint64((1 << bits) - 1)
+    edges = _cut(np.array([(b << 64) // n_buckets for b in range(1, n_buckets)], np.uint64), n_buckets, bits)
     def dealt(keys: np.ndarray) -> list[np.ndarray]:
-        keys = np.unique(keys)
-        bucket = (keys % n).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        return np.split((keys // n & mask)[order], np.searchsorted(bucket[order], np.arange(1, n_buckets)))
-    rows = [(b, chunk, pack(np.unique(p)), pack(np.unique(a)))
-            for b, (p, a) in enumerate(zip(dealt(probes), dealt(anchors))) if len(p)]
+        keys = np.sort(_cut(keys, n_buckets, bits))
+        keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+        return np.split(keys, np.searchsorted(keys, edges))
+    rows = [(b, chunk, pack(p), pack(a)) for b, (p, a) in enumerate(zip(dealt(probes), dealt(anchors))) if len(p)]
     return pd.DataFrame(rows, columns=["bucket", "chunk", "probes", "anchors"])
 
 
 def find_elsewhere(keys: DataFrame) -> DataFrame:
     """For each chunk and bucket, the anchors that are also among the probes of another chunk."""
     def compare(bucket: pd.DataFrame) -> pd.DataFrame:
-        values, times = np.unique(np.concatenate([unpack(p) for p in bucket["probes"]]), return_counts=True)
-        shared = values[times > 1]
+        probes = np.sort(np.concatenate([unpack(p) for p in bucket["probes"]]))
+        shared = np.unique(probes[1:][probes[1:] == probes[:-1]])
         found = [np.intersect1d(unpack(a), shared, assume_unique=True) for a in bucket["anchors"]]
         return pd.DataFrame({"chunk": bucket["chunk"], "bucket": bucket["bucket"],
                              "found": [pack(f) if len(f) else None for f in found]}).dropna(subset="found")
@@ -118,13 +121,14 @@ def find_elsewhere(keys: DataFrame) -> DataFrame:
 
 def contains(found: pd.DataFrame, keys: np.ndarray, n_buckets: int, bits: int = 64) -> np.ndarray:
     """Which keys another chunk has, or this one more than once."""
-    n, mask = np.uint64(n_buckets), np.uint64((1 << bits) - 1)
-    values, place, times = np.unique(keys, return_inverse=True, return_counts=True)
-    hit = times > 1
-    bucket, quotient = (values % n).astype(np.int64), values // n & mask
-    order = np.argsort(bucket, kind="stable")
-    bounds = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
-    for b, data in zip(found["bucket"], found["found"]):
-        own = order[bounds[b]:bounds[b + 1]]
-        hit[own] |= np.isin(quotient[own], unpack(data))
-    return hit[place]
+    keys = _cut(keys, n_buckets, bits)
+    own = np.sort(keys)
+    shared = np.unique(np.concatenate([own[1:][own[1:] == own[:-1]], *map(unpack, found["found"])]))
+    # Most keys are told apart by their last bits.
+    last = np.uint64((1 << 22) - 1)
+    marked = np.zeros(1 << 22, bool)
+    marked[shared & last] = True
+    hit = marked[keys & last]
+    maybe = np.flatnonzero(hit)
+    hit[maybe] = shared[np.minimum(np.searchsorted(shared, keys[maybe]), len(shared) - 1)] == keys[maybe]
+    return hit

@@ -300,6 +300,18 @@ def test_archives_store_equal_pages_once(spark, scratch):
         list(warc.read_records([warc._member(member)[:-20]]))
 
 
+def test_blocks_are_found_in_every_other_chunk_alike():
+    from ledgerline.llm import chunks
+    made = np.random.default_rng(6).integers(0, 1 << 64, 3000, np.uint64)
+    own, other = np.append(made[:2000], made[:3]), made[1500:]
+    for n_buckets, bits in ((1, 64), (7, 32), (200, 64)):
+        packed = chunks.keys_by_bucket(2, other, other, n_buckets, bits)
+        found = packed.rename(columns={"anchors": "found"})
+        assert sum(len(chunks.unpack(p)) for p in packed["probes"]) == len(other)
+        assert (chunks.contains(found, own, n_buckets, bits) == (np.isin(own, other) | np.isin(own, made[:3]))).all()
+        assert not chunks.contains(found[:0], made, n_buckets, bits).any() and chunks.keys_by_bucket(1, own[:0], own[:0], n_buckets, bits).empty
+
+
 def test_columns_named_like_helpers_come_back_unchanged(spark):
     names = ["_h", "_r", "_m", "m", "all_chars", "gone", "text_key", "_id", "_key", "others", "language", "char_distance", "kept", "first"]
     text = "\n".join(prose(i, 20) for i in range(8))
