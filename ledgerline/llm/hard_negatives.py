@@ -6,8 +6,9 @@ the Four Russians). For every eight dimensions of an anchor, a table holds the s
 components make one byte, which picks the subset that they add. Adding the planes, each
 shifted by its place, gives the product.
 
-All anchors meet all candidates, in packed blocks of both. First the nearest vectors of the
-anchor's own label are kept, then those of other labels within a range of their scores.
+All anchors meet all candidates, in packed blocks of both. A task takes one cell of the grid of
+anchors and candidates at a time, and a cell's size does not grow with the table. First the nearest
+vectors of the anchor's own label are kept, then those of other labels within a range of their scores.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ N_POSITIVES, N_NEGATIVES = 5, 10
 LOWEST_PERCENT, HIGHEST_PERCENT = 30, 90
 # Vectors in a packed block. A block's tables take 256 sums for every eight dimensions of an anchor.
 CANDIDATES_PER_BLOCK, ANCHORS_PER_BLOCK = 4096, 256
+# About how many of each meet in one cell.
+CANDIDATES_PER_CELL, ANCHORS_PER_CELL = 16384, 4096
 
-BLOCK = "ids binary, labels binary, values binary"
+BLOCK = "ids binary, labels binary, planes binary"
 
 
 def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -46,14 +49,14 @@ def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
 
 
 def pack_blocks(rows: DataFrame, size: int) -> DataFrame:
-    """Blocks of up to ``size`` rows: their ids, labels and all components, packed as 64-bit integers."""
+    """Blocks of up to ``size`` rows: their ids and labels as 64-bit integers, and the bit planes of their components."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, whole.num_rows, size):
                 part = whole.slice(first, size)
                 packed = [part.column(c).to_numpy().astype("<i8").tobytes() for c in ("vec_id", "label")]
-                packed.append(part.column("vector").flatten().to_numpy().astype("<i8").tobytes())
-                yield pa.RecordBatch.from_arrays([pa.array([p], pa.binary()) for p in packed], names=["ids", "labels", "values"])
+                packed.append(bit_planes(part.column("vector").flatten().to_numpy().reshape(part.num_rows, -1)).tobytes())
+                yield pa.RecordBatch.from_arrays([pa.array([p], pa.binary()) for p in packed], names=["ids", "labels", "planes"])
     return rows.select("vec_id", "label", "vector").mapInArrow(pack, BLOCK)
 
 
@@ -82,23 +85,40 @@ def inner_products(sums: np.ndarray, planes: np.ndarray) -> np.ndarray:
     return total
 
 
-def _compare(pairs: DataFrame, pick: Callable[..., list], columns: str) -> DataFrame:
-    """Rows that ``pick`` keeps of each pair of blocks.
+def _compare(candidates: DataFrame, anchors: DataFrame, extra: list[str], pick: Callable[..., list], columns: str) -> DataFrame:
+    """Rows that ``pick`` keeps of each anchor and the candidates of one cell, for all cells.
 
-    ``pick`` takes the scores of all candidates for one anchor, the candidates' ids and labels, and the anchor's row.
+    ``pick`` takes the scores of the candidates for one anchor, their ids and labels, and the anchor's row
+    with its ``extra`` columns. Blocks of both are dealt out by a hash, and repeated for each cell they are in.
     """
     names = [c.split()[0] for c in columns.split(", ")]
+    n_anchors = anchors.count()
+    n_candidates, n_packed = candidates.agg(F.sum(F.length("ids") / 8).cast("long"), F.count(F.lit(1))).first()
+    spread = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    across = max(1, -(-n_anchors // ANCHORS_PER_CELL))
+    down = max(1, min(spread, n_packed), -(-(n_candidates or 0) // CANDIDATES_PER_CELL))
+    n_blocks = across * max(1, -(-n_anchors // (ANCHORS_PER_BLOCK * across)))
+
+    def compare(found: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        if len(found):
+            ids, labels = (np.frombuffer(b"".join(found[c]), "<i8") for c in ("ids", "labels"))
+            for block in wanted["anchors"]:
+                sums = subset_sums(np.array([a["vector"] for a in block], np.int64))
+                planes = [np.frombuffer(p, np.uint8).reshape(-1, len(sums), len(i) // 8) for p, i in zip(found["planes"], found["ids"])]
+                scores = np.concatenate([inner_products(sums, p) for p in planes])
+                rows += [row for a, own in zip(block, np.ascontiguousarray(scores.T)) for row in pick(own, ids, labels, a)]
+        return pd.DataFrame(rows, columns=names)
+
+    def repeated(rows: DataFrame, name: str, times: int) -> DataFrame:
+        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(times - 1))))
 
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for pair in frame.itertuples(index=False):
-                ids, labels = (np.frombuffer(b, "<i8") for b in (pair.ids, pair.labels))
-                vectors = np.frombuffer(pair.values, "<i8").reshape(len(ids), -1)
-                anchors = np.array([a["vector"] for a in pair.anchors], np.int64)
-                scores = inner_products(subset_sums(anchors), bit_planes(vectors))
-                rows = [row for a, column in zip(pair.anchors, scores.T) for row in pick(column, ids, labels, a)]
-                yield pd.DataFrame(rows, columns=names)
-    return pairs.mapInPandas(compare, columns)
+    blocks = (anchors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
+              .groupBy("block").agg(F.collect_list(F.struct("vec_id", "label", "vector", *extra)).alias("anchors"))
+              .select((F.col("block") % across).alias("column"), "anchors"))
+    dealt = candidates.withColumn("row", F.pmod(F.xxhash64("ids"), F.lit(down)).cast("int"))
+    return (repeated(dealt, "column", across).groupBy("row", "column")
+            .cogroup(repeated(blocks, "row", down).groupBy("row", "column")).applyInPandas(compare, columns))
 
 
 def highest(scores: np.ndarray, ids: np.ndarray, places: np.ndarray, k: int) -> np.ndarray:
@@ -109,20 +129,6 @@ def highest(scores: np.ndarray, ids: np.ndarray, places: np.ndarray, k: int) ->
     return places[np.lexsort((ids[places], -scores[places]))][:k]
 
 
-def _meet(candidates: DataFrame, anchors: DataFrame, extra: list[str]) -> DataFrame:
-    """Every block of candidates with every block of anchors.
-
-    Anchors are dealt to blocks by a hash of their id. Each block of candidates is repeated for each of them.
-    """
-    n_blocks = max(1, -(-anchors.count() // ANCHORS_PER_BLOCK))
-    blocks = (anchors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
-              .groupBy("block").agg(F.collect_list(F.struct("vec_id", "label", "vector", *extra)).alias("anchors")))
-    spread = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    dealt = candidates.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(spread)).cast("int"))
-    return dealt.join(copies, "part").select("ids", "labels", "values", "anchors")
-
-
 def _first(rows: DataFrame, keys: list[str], score: str, other: str, k: int) -> DataFrame:
     order = Window.partitionBy(*keys).orderBy(F.col(score).desc(), F.col(other).asc())
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -157,11 +163,11 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, n_positives: int
                       for p in highest(scores, ids, near, n_negatives)]
         return found
 
-    nearest = _compare(_meet(candidates, anchors, []), positives, "vec_id long, positive_id long, positive_score long")
+    nearest = _compare(candidates, anchors, [], positives, "vec_id long, positive_id long, positive_score long")
     chosen = (_first(nearest, ["vec_id"], "positive_score", "positive_id", n_positives)
               .groupBy("vec_id").agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives")))
     with_positives = materialize(anchors.join(chosen, "vec_id"))
-    close = _compare(_meet(candidates, with_positives, ["positives"]), negatives,
+    close = _compare(candidates, with_positives, ["positives"], negatives,
                      "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long")
     return _first(close, ["anchor_id", "positive_id"], "negative_score", "negative_id", n_negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -134,5 +134,7 @@ def test_hard_negatives_equal_a_comparison_of_all_vectors(spark, monkeypatch):
     assert sorted(map(tuple, hard_negatives.mine_hard_negatives(frame, F.col("vec_id") % 10 == 0).collect())) == expected != []
     monkeypatch.setattr(hard_negatives, "CANDIDATES_PER_BLOCK", 16)
     monkeypatch.setattr(hard_negatives, "ANCHORS_PER_BLOCK", 4)
+    monkeypatch.setattr(hard_negatives, "CANDIDATES_PER_CELL", 40)
+    monkeypatch.setattr(hard_negatives, "ANCHORS_PER_CELL", 8)
     assert sorted(map(tuple, hard_negatives.mine_hard_negatives(frame, F.col("vec_id") % 10 == 0).collect())) == expected
     assert hard_negatives.mine_hard_negatives(frame.limit(0), F.col("vec_id") % 10 == 0).isEmpty()
