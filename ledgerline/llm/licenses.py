@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from ledgerline.llm.phrases import END, phrase_places, repeat_rows, text_key, word_frequencies, words_of
 
 THRESHOLD = 0.8
-# One text in so many is counted to rank the words of notices. Every ranking finds the same notices.
-RANKED_BY = 16
 
 # Licence names and their labels.
 NAMES = {
@@ -54,7 +52,7 @@ def notice_prefixes(spark: SparkSession, texts: DataFrame, notices: list[tuple[s
 
     ``notice`` holds its distinct words and ``name`` those that name the licence; ``need``
     is how many a window of ``length`` words must share. Words are ranked from the rarest in
-    a part of the texts; those that it does not have come first.
+    all texts; those that no text has come first.
     """
     words = words_of(F.col("text"))
     table = (spark.createDataFrame([(i, *notice) for i, notice in enumerate(notices)],
@@ -62,8 +60,7 @@ def notice_prefixes(spark: SparkSession, texts: DataFrame, notices: list[tuple[s
              .select("id", "label", words_of(F.col("name")).alias("name"), F.array_distinct(words).alias("notice"),
                      F.ceil(F.size(words) / F.lit(threshold)).cast("int").alias("length")))
     spelled = table.select("id", F.explode("notice").alias("word"))
-    counted = texts.where(F.pmod("text_key", F.lit(RANKED_BY)) == 0)
-    ranked = (spelled.join(F.broadcast(word_frequencies(counted, spelled)), "word", "left")
+    ranked = (spelled.join(F.broadcast(word_frequencies(texts, spelled)), "word", "left")
               .groupBy("id").agg(F.array_sort(F.collect_list(
                   F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "word"))).alias("ranked")))
     need = F.ceil(F.size("notice") * F.lit(threshold) - F.lit(1e-9)).cast("int")

@@ -92,6 +92,13 @@ def test_wrapped_notices_are_found_and_named(spark):
     assert [r.labels for r in licenses.scan_licenses(frame).orderBy("doc_id").collect()] == [label for _, label in cases]
 
 
+def test_notices_are_sought_by_their_rarest_words_in_all_texts(spark):
+    texts = ["zeta", "yota yota", *(f"{word} {i}" for word in ("alpha", "beta", "gamma") for i in range(3))]
+    frame = spark.createDataFrame([(text,) for text in texts], "text string").selectExpr("xxhash64(text) AS text_key", "split(text, ' ') AS words")
+    prefixes = licenses.notice_prefixes(spark, frame, [("made up", "", "alpha beta gamma yota zeta")])
+    assert sorted(r.prefix_word for r in prefixes.collect()) == ["yota", "zeta"]
+
+
 def test_repeats_equal_a_count_of_every_window(documents):
     counts = Counter(tuple(w[i:i + 35]) for _, t, *_ in ROWS for w in [(t or "").split()] for i in range(len(w) - 34))
     expected = Counter()
