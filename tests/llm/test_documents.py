@@ -307,6 +307,11 @@ def test_archives_store_equal_pages_once(spark, scratch):
         list(warc.read_records([warc._member(member)[:-20]]))
 
 
+def test_texts_are_measured_once_when_the_verdict_is_a_filter(spark, documents, capsys):
+    quality.judge_quality(documents).where("quality.kept").drop("quality").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython [measures(") == 1
+
+
 def test_blocks_are_found_in_every_other_chunk_alike():
     from ledgerline.llm import chunks
     made = np.random.default_rng(6).integers(0, 1 << 64, 3000, np.uint64)
