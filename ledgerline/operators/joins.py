@@ -19,10 +19,13 @@ def join_spread(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str |
     """Join ``rows`` with the one row that ``per_key`` has for each ``key``.
 
     The rows of a key are dealt out in ``parts`` by ``spread_by``, and ``per_key`` is
-    repeated for each part, so a common key is not joined in one task.
+    repeated for each part, so a common key is not joined in one task. It is repeated by a cross
+    join, whose size Spark knows: it takes an exploded table for as small as before, and may
+    broadcast it through the driver.
     """
-    part = F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")
-    repeated = per_key.withColumn("_part", F.explode(F.array(*map(F.lit, range(parts)))))
+    part = F.pmod(F.xxhash64(spread_by), F.lit(parts))
+    numbers = rows.sparkSession.range(parts).withColumnRenamed("id", "_part")
+    repeated = per_key.crossJoin(F.broadcast(numbers))
     return rows.withColumn("_part", part).join(repeated, [key, "_part"], how).drop("_part")
 
 

@@ -68,3 +68,13 @@ def test_order_rules_in_order_and_split_is_complete(spark):
     kept = cleanse.silver_orders(raw, cust)
     assert kept.filter(F.col("order_id") == 1).first().product_name == "p"
     assert kept.count() + cleanse.quarantine_orders(raw, cust, AT).count() == 8
+
+
+def test_many_reference_keys_are_not_sent_through_the_driver(spark, scratch, capsys):
+    from ledgerline.operators.joins import flag_reference
+    spark.range(1_000_000).selectExpr("id AS customer_id").write.parquet(f"{scratch}/customers")
+    spark.range(0, 4_000_000, 40).selectExpr("id AS order_id", "id AS customer_id").write.parquet(f"{scratch}/orders")
+    flagged = flag_reference(spark.read.parquet(f"{scratch}/orders"), spark.read.parquet(f"{scratch}/customers"), "customer_id", "known")
+    flagged.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    assert flagged.where("known").count() == 25_000 and flagged.count() == 100_000
