@@ -274,6 +274,37 @@ def test_token_ids_are_those_of_the_tokenizer(name):
         assert [ids.tolist() for ids in found(texts)] == [one.ids for one in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_words_are_split_where_the_pattern_splits_them():
+    import regex
+    made = np.random.default_rng(5)
+    signs = list("  \n\t'''strevmldé1٣½.,\x85\x1c\xa0\u2028\u3000中😀")
+    texts = ["", *("".join(made.choice(signs, size)) for size in made.integers(0, 12, 5000)), "it's", ""]
+    words, counts = token_files.split_words(texts)
+    expected = [regex.findall(token_files.PRE_TOKEN, text) for text in texts]
+    assert words.to_pylist() == [word for own in expected for word in own]
+    assert counts.tolist() == [len(own) for own in expected]
+
+
+def test_a_tokenizer_meets_each_word_of_many_texts_once():
+    import pyarrow as pa
+    sent = []
+
+    class Counting:
+        def __getattr__(self, name):
+            def call(texts, **options):
+                sent.extend(texts)
+                return getattr(tokenizer, name)(texts, **options)
+            return call
+
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(token_files.tokenizer_file())
+    words, _ = token_files.split_words([f"again and again{' ' * (i % 3)}\n" for i in range(2000)])
+    ids, starts, ends = token_files.encode_words(Counting(), words.dictionary, tokenizer.encode("\n").ids[0])
+    assert isinstance(words, pa.DictionaryArray) and sum(map(len, sent)) < 50
+    for word, start, end in zip(words.dictionary.to_pylist(), starts, ends):
+        assert ids[start:end].tolist() == tokenizer.encode(word).ids
+
+
 def test_tokens_that_nothing_precedes_are_coded_by_their_share():
     from ledgerline.llm.range_coder import compress_ids, expand_ids
     made = np.random.default_rng(4)
